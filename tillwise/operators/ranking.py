@@ -60,20 +60,21 @@ def _bucket_expr(order: list[tuple[str, bool]], splits: list[tuple]) -> Column:
 
 def split_points(df: DataFrame, order: list[tuple[str, bool]], ranges: int | None = None,
                  seed: int = 17) -> list[tuple]:
-    """Up to ``ranges - 1`` split keys of the sort order, from a seeded sample."""
+    """Up to ``ranges - 1`` split keys of the sort order, from a seeded sample.
+
+    The sample is the rows with the smallest random tags (a distributed
+    take-ordered: each task keeps only its best few), so one pass gives a
+    uniform sample without counting the rows first.
+    """
     spark = df.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if ranges <= 1:
         return []
     keys = [c for c, _ in order]
-    n = df.count()
-    if n == 0:
-        return []
     want = ranges * SAMPLES_PER_RANGE
-    sample = df.select(*keys)
-    if n > want:
-        sample = sample.sample(False, min(1.0, 2.0 * want / n), seed)
-    rows = [tuple(r) for r in sample.orderBy(*_sort_exprs(order)).collect()]
+    sample = (df.select(*keys).orderBy(F.rand(seed)).limit(want)
+              .orderBy(*_sort_exprs(order)))
+    rows = [tuple(r) for r in sample.collect()]
     if not rows:
         return []
     step = max(1, len(rows) // ranges)
@@ -86,37 +87,41 @@ def split_points(df: DataFrame, order: list[tuple[str, bool]], ranges: int | Non
 
 def global_rank(df: DataFrame, order: list[tuple[str, bool]], partition_by: tuple[str, ...] = (),
                 rank_col: str = "rank", sum_col: str | None = None, cum_col: str | None = None,
-                ranges: int | None = None) -> DataFrame:
+                ranges: int | None = None, sums: dict[str, str] | None = None,
+                sample_df: DataFrame | None = None) -> DataFrame:
     """Add ``rank_col`` = 1..n in ``order`` within each ``partition_by`` group.
 
     ``order`` must be a total order (end with a unique tie-breaker) for ranks to
-    be deterministic.  With ``sum_col``, ``cum_col`` holds the running total of
-    that column through each row.  Meant for a few large groups (such as score
-    cutoffs); for many small groups a plain partitioned window is enough.
+    be deterministic.  ``sums`` maps a column to the name of its running total
+    through each row (``sum_col``/``cum_col`` is the one-column shorthand).
+    Meant for a few large groups (such as score cutoffs); for many small groups
+    a plain partitioned window is enough.  ``sample_df`` (a frame holding the
+    order columns with the same rows, usually the un-derived input) is sampled
+    for split points instead of ``df``, so chained ranks do not recompute each
+    other's windows.
     """
+    sums = dict(sums or {})
+    if sum_col:
+        sums[sum_col] = cum_col or f"cum_{sum_col}"
     full_order = [(c, True) for c in partition_by] + list(order)
-    splits = split_points(df, full_order, ranges)
+    splits = split_points(sample_df if sample_df is not None else df, full_order, ranges)
     bucketed = df.withColumn("_range", _bucket_expr(full_order, splits))
     aggs = [F.count(F.lit(1)).alias("_n")]
-    if sum_col:
-        aggs.append(F.sum(sum_col).alias("_s"))
+    aggs += [F.sum(c).alias(f"_s{i}") for i, c in enumerate(sums)]
     totals = bucketed.groupBy(*partition_by, "_range").agg(*aggs)
     before = Window.partitionBy(*partition_by).orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1)
     offs = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_off")]
-    if sum_col:
-        offs.append(F.sum("_s").over(before).alias("_s_off"))
+    offs += [F.sum(f"_s{i}").over(before).alias(f"_o{i}") for i in range(len(sums))]
     offsets = totals.select(*partition_by, "_range", *offs)
     # One row per (group, range): bounded by groups x ranges, so it is broadcast.
     joined = bucketed.join(F.broadcast(offsets), [*partition_by, "_range"], "left")
     w = Window.partitionBy(*partition_by, "_range").orderBy(*_sort_exprs(order))
     out = joined.withColumn(rank_col, F.col("_n_off") + F.row_number().over(w))
-    if sum_col:
-        running = F.sum(sum_col).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        out = out.withColumn(cum_col or f"cum_{sum_col}",
-                             F.coalesce(F.col("_s_off"), F.lit(0)) + running)
-        out = out.drop("_s_off")
-    return out.drop("_range", "_n_off")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for i, (c, name) in enumerate(sums.items()):
+        out = out.withColumn(name, F.coalesce(F.col(f"_o{i}"), F.lit(0)) + F.sum(c).over(running))
+    return out.drop("_range", "_n_off", *[f"_o{i}" for i in range(len(sums))])
 
 
 def top_k(df: DataFrame, order: list[tuple[str, bool]], k: int, rank_col: str = "rank") -> DataFrame:

@@ -127,3 +127,69 @@ def approx_daily_customers(cleaned: DataFrame, lg_nom_entries: int = 16) -> Data
                  F.count_distinct("transaction_id").alias("orders"),
                  F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", lg_nom_entries))
                  .cast("bigint").alias("customers_approx")))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _daily_sql(by: str = "") -> str:
+    from tillwise.operators.cleaning import CLEANED_LINES_SQL
+    key = f", {by}" if by else ""
+    where = f" AND {by} IS NOT NULL" if by else ""
+    return f"""
+WITH c AS ({CLEANED_LINES_SQL}),
+s AS (SELECT CAST(date AS DATE) AS date{key},
+             CAST(sum(line_revenue) AS DECIMAL(38,8)) AS revenue,
+             count(DISTINCT transaction_id) AS orders,
+             CAST(sum(quantity) AS DECIMAL(38,4)) AS units,
+             count(DISTINCT customer_id) AS customers
+      FROM c WHERE kind = 'sale' AND date IS NOT NULL{where} GROUP BY ALL),
+r AS (SELECT CAST(date AS DATE) AS date{key}, sum(line_revenue) AS rv
+      FROM c WHERE kind = 'return' AND date IS NOT NULL{where} GROUP BY ALL)
+SELECT s.*, CAST(coalesce(r.rv, 0) AS DECIMAL(38,8)) AS returns_value
+FROM s LEFT JOIN r USING (date{key})
+"""
+
+
+def _baseline_sql(daily: str, by: str = "") -> str:
+    part = f"PARTITION BY {by} " if by else ""
+    return f"""
+WITH d AS ({daily}),
+w AS (SELECT d.*, count(revenue) OVER win AS cnt, avg(CAST(revenue AS DOUBLE)) OVER win AS m,
+             stddev_samp(CAST(revenue AS DOUBLE)) OVER win AS sd
+      FROM d WINDOW win AS ({part}ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)),
+x AS (SELECT * EXCLUDE (cnt, m, sd),
+             CASE WHEN cnt >= 14 THEN m END AS expected_revenue,
+             CASE WHEN cnt >= 14 THEN sd END AS baseline_std
+      FROM w),
+z AS (SELECT *, CASE WHEN baseline_std IS NULL THEN NULL
+                     WHEN baseline_std <> 0 THEN (CAST(revenue AS DOUBLE) - expected_revenue) / baseline_std
+                     WHEN CAST(revenue AS DOUBLE) > expected_revenue THEN CAST('inf' AS DOUBLE)
+                     WHEN CAST(revenue AS DOUBLE) < expected_revenue THEN CAST('-inf' AS DOUBLE) END AS z_score
+      FROM x)
+SELECT *, coalesce(abs(z_score) > 2.5, false) AS is_anomaly FROM z
+"""
+
+
+DAILY_SERIES_SQL = _daily_sql()
+DAILY_BY_REGION_SQL = (
+    "SELECT date, region, revenue, orders, units, customers FROM (" + _daily_sql("region") + ") q")
+ROLLING_BASELINE_SQL = _baseline_sql(DAILY_SERIES_SQL)
+REVENUE_ANOMALIES_SQL = f"""
+SELECT date, revenue, expected_revenue, z_score,
+       CASE WHEN z_score > 0 THEN 'spike' ELSE 'drop' END AS direction,
+       CAST(revenue AS DOUBLE) - expected_revenue AS deviation, orders
+FROM ({ROLLING_BASELINE_SQL}) b WHERE is_anomaly
+"""
+ANOMALY_SUMMARY_SQL = f"""
+SELECT count(*) AS trading_days, count(z_score) AS days_evaluated,
+       count(*) FILTER (is_anomaly) AS anomalies,
+       count(*) FILTER (is_anomaly AND z_score > 0) AS spikes,
+       count(*) FILTER (is_anomaly AND NOT (z_score > 0)) AS drops
+FROM ({ROLLING_BASELINE_SQL}) b
+"""
+REGIONAL_ANOMALIES_SQL = f"""
+SELECT region, date, revenue, expected_revenue, z_score,
+       CASE WHEN z_score > 0 THEN 'spike' ELSE 'drop' END AS direction,
+       CAST(revenue AS DOUBLE) - expected_revenue AS deviation
+FROM ({_baseline_sql(DAILY_BY_REGION_SQL, 'region')}) b WHERE is_anomaly
+"""

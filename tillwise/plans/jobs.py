@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import cleaning, ingest, timeseries
+from tillwise.operators import cleaning, ingest, products, timeseries
 from tillwise.plans.inputs import (
     CURRENT,
     cleaned_lines,
@@ -147,3 +147,31 @@ def regional_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and orders with a sketch-based customer count."""
     return timeseries.approx_daily_customers(cleaned_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- products
+
+def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sold product: name, revenue, units, orders, customers and returns."""
+    return products.product_summary(cleaned_lines(spark, data_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, data_dir: str, n: int = products.TOP_N) -> DataFrame:
+    """The n best-selling products by revenue."""
+    return products.top_products_by_revenue(product_summary(spark, data_dir), n)
+
+
+def top_products_by_return_rate(spark: SparkSession, data_dir: str, n: int = products.TOP_N,
+                                min_orders: int = products.MIN_ORDERS) -> DataFrame:
+    """The n most-returned products among those with enough orders."""
+    return products.top_products_by_return_rate(product_summary(spark, data_dir), n, min_orders)
+
+
+def revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative revenue share by product rank."""
+    return products.revenue_pareto(product_summary(spark, data_dir))
+
+
+def approx_product_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product revenue with sketch-based customer and order counts."""
+    return products.approx_product_customers(cleaned_lines(spark, data_dir))
