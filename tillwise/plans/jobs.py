@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import cleaning, ingest, products, timeseries
+from tillwise.operators import cleaning, extracts, ingest, products, timeseries
 from tillwise.plans.inputs import (
     CURRENT,
+    LEGACY,
     cleaned_lines,
     profile_columns,
     raw_lines,
@@ -175,3 +176,28 @@ def revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_product_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product revenue with sketch-based customer and order counts."""
     return products.approx_product_customers(cleaned_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- extracts
+
+def ingest_extracts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Both extracts mapped through field_map, parsed, and combined without repeats.
+
+    Each extract's header is checked against field_map before rows are read;
+    the combined canonical lines are written (to ``output_path``, default a
+    folder under the shared checkpoint folder) and returned as re-read.
+    """
+    from tillwise.session import work_path
+    from tillwise.sources.sinks import month_of, read_back, write_table
+    current = typed_lines(spark, data_dir, CURRENT)
+    legacy = typed_lines(spark, data_dir, LEGACY)
+    lines = extracts.union_distinct(current, legacy)
+    path = output_path or work_path(spark, "canonical_lines")
+    write_table(lines.withColumn("month", month_of()), path, partition_by=["month"])
+    return read_back(spark, path, CANONICAL_COLUMNS)
+
+
+def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month: lines in both extracts, only in the current one, only in the legacy one."""
+    return extracts.reconcile_months(typed_lines(spark, data_dir, CURRENT),
+                                     typed_lines(spark, data_dir, LEGACY))
