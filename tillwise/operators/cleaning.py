@@ -29,6 +29,11 @@ RULES = [
 
 CLEAN_COLUMNS = CANONICAL_COLUMNS + ["kind", "line_revenue", "has_customer_id"]
 
+#: Stored layout of cleaned lines (partitioned by kind and month).
+STORED_LINES_SCHEMA = ("transaction_id string, date timestamp_ntz, customer_id string, product_id string, "
+                       "product_name string, quantity decimal(18,4), unit_price decimal(18,4), region string, "
+                       "line_revenue decimal(38,8), has_customer_id boolean, kind string, month date")
+
 
 def anchored(pattern: str) -> str:
     """Anchor a pattern at the start of the text (``rlike`` searches anywhere)."""
@@ -258,3 +263,38 @@ SELECT rows_read, sales_rows, returns_rows, split - returns_rows AS returns_drop
        100.0 * with_customer / nullif(sales_rows, 0) AS pct_with_customer
 FROM r, s, x
 """
+
+
+def _audit_sql() -> str:
+    steps = [
+        ("drop_exact_duplicates", "(SELECT count(*) FROM invoice_lines)", "(SELECT count(*) FROM d)"),
+        ("split_cancellations", None, "(SELECT count(*) FROM k WHERE NOT is_return)"),
+        ("drop_non_product_lines", None, "(SELECT count(*) FROM k WHERE NOT is_return AND product_ok)"),
+        ("drop_non_positive_quantity", None,
+         "(SELECT count(*) FROM k WHERE NOT is_return AND product_ok AND coalesce(quantity > 0, false))"),
+        ("drop_non_positive_price", None,
+         "(SELECT count(*) FROM k WHERE NOT is_return AND product_ok AND coalesce(quantity > 0, false) "
+         "AND coalesce(unit_price > 0, false))"),
+    ]
+    rows = []
+    prev_after = None
+    for i, (name, before, after) in enumerate(steps, start=1):
+        b = before or prev_after
+        desc = dict(RULES)[name]
+        rows.append(f"SELECT {i} AS step, '{name}' AS rule, '{desc}' AS description, {b} AS rows_before, "
+                    f"{after} AS rows_after")
+        prev_after = after
+    union = "\nUNION ALL\n".join(rows)
+    return f"""
+WITH d AS ({DEDUPLICATED_LINES_SQL}),
+k AS (SELECT *, coalesce(starts_with(transaction_id, 'C'), false) AS is_return,
+             coalesce(regexp_matches(product_id, '^\\d{{5}}'), false) AS product_ok FROM d),
+s AS ({union})
+SELECT CAST(step AS INTEGER) AS step, rule, description, rows_before, rows_after,
+       rows_before - rows_after AS rows_dropped,
+       coalesce(100.0 * (rows_before - rows_after) / nullif(rows_before, 0), 0) AS pct_dropped
+FROM s
+"""
+
+
+CLEANING_AUDIT_SQL = _audit_sql()

@@ -120,3 +120,79 @@ def quarantine_lines(raw: DataFrame, typed_required: dict[str, object]) -> DataF
 def canonical_select(df: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Keep the eight canonical columns (and any extra ones) in canonical order."""
     return df.select(*CANONICAL_COLUMNS, *extra)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+READ_TRANSACTIONS_SQL = "SELECT * FROM invoice_lines"
+
+MAP_COLUMNS_SQL = """
+SELECT invoice AS transaction_id, invoice_date AS date, customer_no AS customer_id,
+       stock_code AS product_id, description AS product_name, quantity, price AS unit_price,
+       country AS region
+FROM invoice_lines
+"""
+
+NORMALIZE_CUSTOMER_ID_SQL = r"""
+SELECT customer_no,
+       nullif(nullif(regexp_replace(regexp_replace(customer_no, '^\s+|\s+$', '', 'g'),
+                                    '^([0-9]+)\.0+$', '\1'), ''), 'NA') AS customer_id
+FROM (SELECT DISTINCT customer_no FROM invoice_lines WHERE customer_no IS NOT NULL)
+"""
+
+
+def _profile_sql() -> str:
+    from tillwise.operators.cleaning import TYPED_LINES_SQL
+    return f"""
+SELECT count(*) AS rows_read, min(date) AS date_min, max(date) AS date_max,
+       count(*) FILTER (date IS NULL) AS unparsed_dates,
+       ['transaction_id', 'date', 'customer_id', 'product_id', 'product_name', 'quantity',
+        'unit_price', 'region'] AS mapped_columns,
+       CAST([] AS VARCHAR[]) AS missing_columns,
+       count(*) FILTER (starts_with(transaction_id, 'C')) AS cancellation_rows
+FROM ({TYPED_LINES_SQL}) t
+"""
+
+
+def _null_rates_sql() -> str:
+    from tillwise.operators.cleaning import CLEAN_SALES_SQL, TYPED_LINES_SQL
+    raw_cols = ["transaction_id", "date", "customer_id", "product_id", "product_name", "quantity",
+                "unit_price", "region"]
+    clean_cols = raw_cols + ["line_revenue", "has_customer_id"]
+    parts = [f"SELECT 'raw' AS stage, '{c}' AS column_name, "
+             f"CAST(count(*) FILTER ({c} IS NULL) AS DOUBLE) / nullif(count(*), 0) AS null_rate FROM r"
+             for c in raw_cols]
+    parts += [f"SELECT 'clean', '{c}', CAST(count(*) FILTER ({c} IS NULL) AS DOUBLE) / nullif(count(*), 0) FROM s"
+              for c in clean_cols]
+    union = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH r AS ({TYPED_LINES_SQL}), s AS ({CLEAN_SALES_SQL}), u AS ({union})
+SELECT *, CAST(row_number() OVER (PARTITION BY stage ORDER BY null_rate DESC NULLS LAST, column_name)
+               AS INTEGER) AS rank_in_stage
+FROM u
+"""
+
+
+def _quarantine_sql() -> str:
+    return r"""
+WITH p AS (
+  SELECT *,
+         CASE WHEN regexp_matches(invoice_date, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$')
+              THEN try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S') END AS d,
+         CASE WHEN regexp_matches(quantity, '^[+-]?[0-9]+(\.[0-9]+)?$')
+              THEN TRY_CAST(quantity AS DECIMAL(18,4)) END AS q,
+         CASE WHEN regexp_matches(price, '^[+-]?[0-9]+(\.[0-9]+)?$')
+              THEN TRY_CAST(price AS DECIMAL(18,4)) END AS u
+  FROM invoice_lines)
+SELECT invoice, invoice_date, customer_no, stock_code, description, quantity, price, country,
+       source_file, received_at,
+       list_filter(['date', 'quantity', 'unit_price'],
+                   lambda x: (x = 'date' AND d IS NULL) OR (x = 'quantity' AND q IS NULL)
+                        OR (x = 'unit_price' AND u IS NULL)) AS reasons
+FROM p WHERE d IS NULL OR q IS NULL OR u IS NULL
+"""
+
+
+INGEST_PROFILE_SQL = _profile_sql()
+NULL_RATES_SQL = _null_rates_sql()
+QUARANTINE_BAD_LINES_SQL = _quarantine_sql()

@@ -425,3 +425,36 @@ CHURN_LABELS_SQL = (
 TRAINING_PANEL_SQL = _zero_filled_sql("role <> 'scoring'")
 SCORING_FRAME_SQL = (
     f"SELECT * EXCLUDE (role, churned) FROM ({_zero_filled_sql(chr(39) + 'scoring' + chr(39) + ' = role')}) z")
+
+
+def _schedule_sql() -> str:
+    from tillwise.operators.cleaning import CLEANED_LINES_SQL
+    return f"""
+WITH c AS ({CLEANED_LINES_SQL}),
+b AS (SELECT date_trunc('day', min(date)) AS f, date_trunc('day', max(date)) AS e
+      FROM c WHERE kind = 'sale' AND date IS NOT NULL),
+cut AS (
+  SELECT CAST(e - INTERVAL 90 DAY AS TIMESTAMP) AS snapshot_date, 'validation' AS role FROM b WHERE e IS NOT NULL
+  UNION ALL
+  SELECT CAST(e - to_days(CAST(180 + 30 * i AS INTEGER)) AS TIMESTAMP), 'train' FROM b, range(10) t(i)
+  WHERE e - to_days(CAST(180 + 30 * i AS INTEGER)) >= f + INTERVAL 180 DAY)
+SELECT snapshot_date, role, CAST(snapshot_date + INTERVAL 90 DAY AS TIMESTAMP) AS label_end FROM cut
+"""
+
+
+SNAPSHOT_SCHEDULE_SQL = _schedule_sql()
+
+PANEL_SUMMARY_SQL = f"""
+WITH f AS ({SNAPSHOT_FEATURES_SQL}),
+r AS (SELECT unnest(['train', 'validation', 'scoring']) AS role)
+SELECT r.role, count(f.customer_id) AS rows, count(DISTINCT f.snapshot_date) AS snapshots,
+       CASE WHEN r.role <> 'scoring' THEN avg(f.churned) END AS churn_rate
+FROM r LEFT JOIN f ON f.role = r.role GROUP BY r.role
+"""
+
+CHURN_SEASONALITY_SQL = f"""
+SELECT snapshot_date, count(*) AS customers, 100.0 * avg(churned) AS churn_pct,
+       CAST(snapshot_date + INTERVAL 90 DAY AS TIMESTAMP) AS label_window_end,
+       CAST(row_number() OVER (ORDER BY 100.0 * avg(churned) DESC, snapshot_date) AS INTEGER) AS rate_rank
+FROM ({SNAPSHOT_FEATURES_SQL}) f WHERE role = 'train' GROUP BY snapshot_date
+"""
