@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 #: Sample rows drawn per range when choosing split points.
 SAMPLES_PER_RANGE = 40
+#: Inputs with at most this many rows (counted first) are ranked by one window
+#: per group: a proven bound small enough for a single task.
+SMALL_INPUT_ROWS = 200_000
 
 
 def _sort_exprs(order: list[tuple[str, bool]]) -> list[Column]:
@@ -103,6 +106,13 @@ def global_rank(df: DataFrame, order: list[tuple[str, bool]], partition_by: tupl
     sums = dict(sums or {})
     if sum_col:
         sums[sum_col] = cum_col or f"cum_{sum_col}"
+    if (sample_df if sample_df is not None else df).count() <= SMALL_INPUT_ROWS:
+        w = Window.partitionBy(*partition_by).orderBy(*_sort_exprs(order))
+        out = df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        for c, name in sums.items():
+            out = out.withColumn(name, F.sum(c).over(running))
+        return out
     full_order = [(c, True) for c in partition_by] + list(order)
     splits = split_points(sample_df if sample_df is not None else df, full_order, ranges)
     bucketed = df.withColumn("_range", _bucket_expr(full_order, splits))

@@ -13,6 +13,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     Partitioned tables (for example cleaned lines by month) let later reads
     prune to the months they need and let merges rewrite only changed months.
     """
+    if partition_by:
+        # Adaptive rebalancing on the partition columns: small partitions are
+        # merged (few files per month) and skewed ones split (no single task
+        # writes a month holding a third of the rows).
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
