@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.session import shared_dir
+
 #: Sample rows drawn per range when choosing split points.
 SAMPLES_PER_RANGE = 40
 #: Inputs with at most this many rows (counted first) are ranked by one window
@@ -106,7 +108,13 @@ def global_rank(df: DataFrame, order: list[tuple[str, bool]], partition_by: tupl
     sums = dict(sums or {})
     if sum_col:
         sums[sum_col] = cum_col or f"cum_{sum_col}"
-    if (sample_df if sample_df is not None else df).count() <= SMALL_INPUT_ROWS:
+    if sample_df is None:
+        # The count, the sample and the ranking all read the input: materialise
+        # it once in the shared checkpoint folder instead of recomputing it.
+        shared_dir(df.sparkSession)
+        df = df.checkpoint()
+        sample_df = df
+    if sample_df.count() <= SMALL_INPUT_ROWS:
         w = Window.partitionBy(*partition_by).orderBy(*_sort_exprs(order))
         out = df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
         running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -114,7 +122,7 @@ def global_rank(df: DataFrame, order: list[tuple[str, bool]], partition_by: tupl
             out = out.withColumn(name, F.sum(c).over(running))
         return out
     full_order = [(c, True) for c in partition_by] + list(order)
-    splits = split_points(sample_df if sample_df is not None else df, full_order, ranges)
+    splits = split_points(sample_df, full_order, ranges)
     bucketed = df.withColumn("_range", _bucket_expr(full_order, splits))
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.sum(c).alias(f"_s{i}") for i, c in enumerate(sums)]

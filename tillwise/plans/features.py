@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators import snapshots as snap
-from tillwise.plans.inputs import cleaned_lines
+from tillwise.plans.inputs import cleaned_lines, kept_lines_with_repeats
 
 ROLES = ("train", "validation", "scoring")
 
@@ -24,14 +24,14 @@ def _role_of(cutoffs: list[tuple[dt.datetime, str]]) -> Column:
 class SnapshotPlan:
     """Cutoffs of a cleaned-lines frame and the panels built on them."""
 
-    def __init__(self, cleaned: DataFrame, **params):
+    def __init__(self, cleaned: DataFrame, bounds_from: DataFrame | None = None, **params):
         self.cleaned = cleaned
         sched_keys = ("churn_window_days", "snapshot_spacing_days", "n_train_snapshots",
                       "min_history_days")
         self.sched_params = {k: v for k, v in params.items() if k in sched_keys}
         self.churn = params.get("churn_window_days", snap.CHURN_WINDOW_DAYS)
         self.lookback = params.get("lookback_days", snap.LOOKBACK_DAYS)
-        self.first_sale, self.last_sale = snap.sale_bounds(cleaned)
+        self.first_sale, self.last_sale = snap.sale_bounds(bounds_from if bounds_from is not None else cleaned)
         self.schedule = snap.schedule_from_bounds(self.first_sale, self.last_sale, **self.sched_params)
         self.scoring = snap.scoring_cutoff(self.last_sale)
 
@@ -66,7 +66,7 @@ class SnapshotPlan:
 
 
 def _plan(spark: SparkSession, data_dir: str, **params) -> SnapshotPlan:
-    return SnapshotPlan(cleaned_lines(spark, data_dir), **params)
+    return SnapshotPlan(cleaned_lines(spark, data_dir), kept_lines_with_repeats(spark, data_dir), **params)
 
 
 def snapshot_schedule(spark: SparkSession, data_dir: str, **params) -> DataFrame:

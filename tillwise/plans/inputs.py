@@ -14,11 +14,28 @@ CURRENT = "invoice_lines"
 LEGACY = "legacy_invoice_lines"
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread an input that has fewer file splits than the cluster has cores.
+
+    Decided from split metadata only: a large extract (many splits) is never
+    reshuffled, while a small file with one or two row groups does not leave
+    parsing and the deduplication's map side to one or two tasks.  The key is
+    the invoice column, which every job reads anyway, so column pruning still
+    reaches the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if key in df.columns and df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores, F.col(f"`{key}`"))
+    return df
+
+
 def raw_lines(spark: SparkSession, data_dir: str, extract: str = CURRENT) -> DataFrame:
-    """The landed rows of an extract, unchanged."""
+    """The landed rows of an extract, unchanged (spread over the cores when tiny)."""
+    invoice = {r["canonical_name"]: r["source_name"]
+               for r in read_field_map(spark, data_dir) if r["extract"] == extract}.get("transaction_id", "")
     if extract == CURRENT:
-        return read_transactions(spark, table_path(data_dir, CURRENT))
-    return read_table(spark, data_dir, extract)
+        return spread(read_transactions(spark, table_path(data_dir, CURRENT)), invoice)
+    return spread(read_table(spark, data_dir, extract), invoice)
 
 
 def typed_lines(spark: SparkSession, data_dir: str, extract: str = CURRENT,
@@ -41,6 +58,17 @@ def cleaned_lines(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
     return clean_lines(typed_lines(spark, data_dir), **rules)
 
 
+def kept_lines_with_repeats(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
+    """Lines passing the cleaning rules, repeats not yet collapsed.
+
+    Minima and maxima (such as the first and last sale) are the same with or
+    without repeats, so bounds are taken from this frame: a map-only scan with
+    no deduplication shuffle.
+    """
+    from tillwise.operators.cleaning import finish_clean, tag_rules
+    return finish_clean(tag_rules(typed_lines(spark, data_dir), **rules))
+
+
 def sales_of(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("kind") == "sale")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import churn
 from tillwise.plans.features import SnapshotPlan
-from tillwise.plans.inputs import cleaned_lines
+from tillwise.plans.inputs import cleaned_lines, kept_lines_with_repeats
 from tillwise.session import shared_dir, work_path
 
 
@@ -19,10 +19,11 @@ class ModelRun:
     otherwise recompute the whole snapshot plan.
     """
 
-    def __init__(self, cleaned: DataFrame, model_path: str | None = None, **params):
+    def __init__(self, cleaned: DataFrame, model_path: str | None = None,
+                 bounds_from: DataFrame | None = None, **params):
         spark = cleaned.sparkSession
         shared_dir(spark)
-        plan = SnapshotPlan(cleaned)
+        plan = SnapshotPlan(cleaned, bounds_from)
         self.panel = plan.training_panel().checkpoint()
         self.scoring_rows = plan.scoring_frame().checkpoint()
         self.labels = self.panel.select("snapshot_date", "customer_id", "churned")
@@ -39,20 +40,20 @@ class ModelRun:
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 model inputs of every panel and scoring row."""
-    plan = SnapshotPlan(cleaned_lines(spark, data_dir))
+    plan = SnapshotPlan(cleaned_lines(spark, data_dir), kept_lines_with_repeats(spark, data_dir))
     return churn.model_features(plan.training_panel(), plan.scoring_frame())
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier on the training cutoffs; churn probability of every row."""
-    return ModelRun(cleaned_lines(spark, data_dir)).probabilities()
+    return ModelRun(cleaned_lines(spark, data_dir), bounds_from=kept_lines_with_repeats(spark, data_dir)).probabilities()
 
 
 def model_validation_metrics(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Ranking quality of the fitted model on the train and validation panels,
     also written as a JSON metric document."""
     from tillwise.sources.sinks import write_json
-    run = ModelRun(cleaned_lines(spark, data_dir))
+    run = ModelRun(cleaned_lines(spark, data_dir), bounds_from=kept_lines_with_repeats(spark, data_dir))
     metrics = churn.validation_metrics(run.probabilities())
     write_json(metrics, output_path or work_path(spark, "model_metrics"))
     return metrics
@@ -60,5 +61,5 @@ def model_validation_metrics(spark: SparkSession, data_dir: str, output_path: st
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation AUC drop when each model input is shuffled, ranked."""
-    run = ModelRun(cleaned_lines(spark, data_dir))
+    run = ModelRun(cleaned_lines(spark, data_dir), bounds_from=kept_lines_with_repeats(spark, data_dir))
     return churn.permutation_importance(run.model, run.features, run.labels)
