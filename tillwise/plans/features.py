@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators import snapshots as snap
-from tillwise.plans.inputs import cleaned_lines, kept_lines_with_repeats
+from tillwise.plans.inputs import cleaned_lines
+from tillwise.session import shared_dir
 
 ROLES = ("train", "validation", "scoring")
 
@@ -24,7 +25,14 @@ def _role_of(cutoffs: list[tuple[dt.datetime, str]]) -> Column:
 class SnapshotPlan:
     """Cutoffs of a cleaned-lines frame and the panels built on them."""
 
-    def __init__(self, cleaned: DataFrame, bounds_from: DataFrame | None = None, **params):
+    def __init__(self, cleaned: DataFrame, bounds_from: DataFrame | None = None,
+                 materialize: bool = True, **params):
+        # Every feature part reads the cleaned lines, and filters pushed into
+        # each branch would otherwise make each re-parse and re-deduplicate the
+        # extract: write them once to the shared checkpoint folder.
+        if materialize:
+            shared_dir(cleaned.sparkSession)
+            cleaned = cleaned.checkpoint()
         self.cleaned = cleaned
         sched_keys = ("churn_window_days", "snapshot_spacing_days", "n_train_snapshots",
                       "min_history_days")
@@ -66,12 +74,17 @@ class SnapshotPlan:
 
 
 def _plan(spark: SparkSession, data_dir: str, **params) -> SnapshotPlan:
-    return SnapshotPlan(cleaned_lines(spark, data_dir), kept_lines_with_repeats(spark, data_dir), **params)
+    return SnapshotPlan(cleaned_lines(spark, data_dir), **params)
 
 
 def snapshot_schedule(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """Validation and training cutoffs with their label-window ends."""
-    return snap.snapshot_schedule(cleaned_lines(spark, data_dir), **params)
+    """Validation and training cutoffs with their label-window ends.
+
+    The first and last sale do not change when repeats collapse, so the
+    schedule reads the rule-filtered lines without the deduplication shuffle.
+    """
+    from tillwise.plans.inputs import kept_lines_with_repeats
+    return snap.snapshot_schedule(kept_lines_with_repeats(spark, data_dir), **params)
 
 
 def eligible_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -221,7 +221,7 @@ def feature_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = No
     return a row count summary per written table."""
     lay = _layout(spark, stage_dir, "pipeline")
     cleaned = cleaned_tables(spark, data_dir, lay.root)
-    plan = SnapshotPlan(cleaned)
+    plan = SnapshotPlan(cleaned, materialize=False)
     write_table(plan.training_panel(), lay.part("features", "panels"), partition_by=["role"])
     write_table(plan.scoring_frame(), lay.part("features", "scoring_frame"))
     write_table(timeseries.daily_series(cleaned), lay.part("features", "daily_series"))
