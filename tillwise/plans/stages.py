@@ -17,6 +17,8 @@ Layout under the stage folder::
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +58,13 @@ class Layout:
         return self.part("lines", "kind=return")
 
 
-def _layout(spark: SparkSession, stage_dir: str | None, name: str) -> Layout:
-    return Layout(stage_dir or work_path(spark, name))
+def _layout(spark: SparkSession, stage_dir: str | None, name: str, data_dir: str = "") -> Layout:
+    """The given stage folder, or a default one per job and data folder, so that
+    restarts reuse a folder's own tables and never another folder's."""
+    if stage_dir:
+        return Layout(stage_dir)
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return Layout(work_path(spark, name, key))
 
 
 def _readable(spark: SparkSession, path: str) -> bool:
@@ -91,7 +98,7 @@ def clean_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = None
     during the single write job (no extra pass over the extract); only the
     distinct counts of the KPIs read the written table again.
     """
-    lay = _layout(spark, stage_dir, "clean_stage")
+    lay = _layout(spark, stage_dir, "clean_stage", data_dir)
     raw, typed, mapped_cols, missing_cols = _parse(spark, data_dir)
     raw_obs = Observation("parsed_profile")
     typed = typed.observe(
@@ -172,7 +179,7 @@ def _write_quality_report(spark, lay, written, prof, rules, mapped_cols, missing
 
 def cleaned_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """The cleaned lines of a stage folder, running the clean stage when absent."""
-    lay = _layout(spark, stage_dir, "clean_stage")
+    lay = _layout(spark, stage_dir, "clean_stage", data_dir)
     if not _readable(spark, lay.lines):
         clean_stage(spark, data_dir, lay.root)
     return read_back(spark, lay.lines, CLEAN_COLUMNS)
@@ -180,7 +187,7 @@ def cleaned_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = N
 
 def write_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Write cleaned sales and returns (overwriting) and return both as re-read."""
-    lay = _layout(spark, stage_dir, "write_tables")
+    lay = _layout(spark, stage_dir, "write_tables", data_dir)
     clean_stage(spark, data_dir, lay.root)
     sales = read_back(spark, lay.sales).drop("month").withColumn("kind", F.lit("sale"))
     rets = read_back(spark, lay.returns).drop("month").withColumn("kind", F.lit("return"))
@@ -219,7 +226,7 @@ FEATURE_TABLES = ["train_panel", "val_panel", "scoring_frame", "daily_series", "
 def feature_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Build and write the panels and the daily, regional and product tables;
     return a row count summary per written table."""
-    lay = _layout(spark, stage_dir, "pipeline")
+    lay = _layout(spark, stage_dir, "pipeline", data_dir)
     cleaned = cleaned_tables(spark, data_dir, lay.root)
     plan = SnapshotPlan(cleaned, materialize=False)
     write_table(plan.training_panel(), lay.part("features", "panels"), partition_by=["role"])
@@ -241,7 +248,7 @@ def _panel(spark: SparkSession, lay: Layout, role: str) -> DataFrame:
 
 def feature_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> dict[str, DataFrame]:
     """The feature-stage tables of a stage folder, running the stage when absent."""
-    lay = _layout(spark, stage_dir, "pipeline")
+    lay = _layout(spark, stage_dir, "pipeline", data_dir)
     if not _readable(spark, lay.part("features", "product_summary")):
         feature_stage(spark, data_dir, lay.root)
     out = {"train_panel": _panel(spark, lay, "train"), "val_panel": _panel(spark, lay, "validation")}
@@ -251,7 +258,9 @@ def feature_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = N
 
 
 def feature_summary(spark: SparkSession, lay: Layout) -> DataFrame:
-    tabs = feature_tables(spark, "", lay.root)
+    tabs = {"train_panel": _panel(spark, lay, "train"), "val_panel": _panel(spark, lay, "validation")}
+    for t in FEATURE_TABLES[2:]:
+        tabs[t] = read_back(spark, lay.part("features", t))
     parts = []
     for name in FEATURE_TABLES:
         df = tabs[name]
@@ -272,7 +281,7 @@ def feature_summary(spark: SparkSession, lay: Layout) -> DataFrame:
 def model_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = None, **model_params) -> DataFrame:
     """Fit the churn model on the training panel, score current customers, detect
     anomalies, and write scores, baseline, anomalies and model metrics."""
-    lay = _layout(spark, stage_dir, "pipeline")
+    lay = _layout(spark, stage_dir, "pipeline", data_dir)
     shared_dir(spark)
     tabs = feature_tables(spark, data_dir, lay.root)
     panel = tabs["train_panel"].unionByName(tabs["val_panel"])
@@ -307,7 +316,7 @@ def model_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = None
 
 
 def churn_scores(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
-    lay = _layout(spark, stage_dir, "pipeline")
+    lay = _layout(spark, stage_dir, "pipeline", data_dir)
     if not _readable(spark, lay.part("model", "churn_scores")):
         model_stage(spark, data_dir, lay.root)
     return read_back(spark, lay.part("model", "churn_scores"))
@@ -321,7 +330,7 @@ def report_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = Non
     """Period KPIs with distortion flags; writes the metric document (KPIs,
     concentration, cancellation match, movers, current-period anomalies, top of
     the call list) and a narrative-safe copy without withheld metrics."""
-    lay = _layout(spark, stage_dir, "pipeline")
+    lay = _layout(spark, stage_dir, "pipeline", data_dir)
     cleaned = cleaned_tables(spark, data_dir, lay.root)
     p = periods.period_bounds(cleaned, comparison_days)
     kpis = periods.period_kpis(cleaned, p)
@@ -371,7 +380,7 @@ def full_run(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -
     so a failed run restarts from the last completed stage.  Returns one row
     per written table with its stage and row count.
     """
-    lay = _layout(spark, stage_dir, "full_run")
+    lay = _layout(spark, stage_dir, "full_run", data_dir)
     clean_stage(spark, data_dir, lay.root)
     feature_stage(spark, data_dir, lay.root)
     model_stage(spark, data_dir, lay.root)
