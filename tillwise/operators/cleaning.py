@@ -185,7 +185,7 @@ def quality_kpis(typed: DataFrame, drop_exact_duplicates: bool = True, **rules)
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # The same results stated in DuckDB SQL over the landed tables (views named
 # invoice_lines, field_map), with the default column map and rules.  Tests run
 # these through DuckDB and compare them with the Spark operators.

@@ -39,7 +39,7 @@ def reconcile_months(current: DataFrame, legacy: DataFrame) -> DataFrame:
                  F.count_if(~F.col("c") & F.col("l")).alias("only_legacy")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 LEGACY_TYPED_LINES_SQL = r"""
 SELECT invoice_no AS transaction_id,

@@ -122,7 +122,7 @@ def canonical_select(df: DataFrame, extra: list[str] = ()) -> DataFrame:
     return df.select(*CANONICAL_COLUMNS, *extra)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 READ_TRANSACTIONS_SQL = "SELECT * FROM invoice_lines"
 

@@ -163,7 +163,7 @@ def approx_risk_threshold(scores: DataFrame, decile: float = DECILE,
                     F.coalesce("at_risk_customers", F.lit(0)).cast("bigint").alias("at_risk_customers")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 DISTINCT_SCORES_SQL = "SELECT DISTINCT * FROM score_runs"
 

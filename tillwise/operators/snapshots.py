@@ -327,7 +327,7 @@ def typed_panel(df: DataFrame, extra: list[str] = (), tail: list[str] = ()) -> D
     return df.select(*extra, *cols, *tail)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # Brute-force DuckDB statements of the snapshots (one join of every sale to
 # every cutoff it precedes), used by the tests to check the one-plan Spark
 # version.  They read the cleaned lines through CLEANED_LINES_SQL.

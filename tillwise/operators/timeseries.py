@@ -129,7 +129,7 @@ def approx_daily_customers(cleaned: DataFrame, lg_nom_entries: int = 16) -> Data
                  .cast("bigint").alias("customers_approx")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 def _daily_sql(by: str = "") -> str:
     from tillwise.operators.cleaning import CLEANED_LINES_SQL

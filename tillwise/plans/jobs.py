@@ -67,8 +67,8 @@ def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Landed lines with unreadable required fields, with the reasons; written when
-    ``output_dir`` is given."""
+    """Landed lines with unreadable required fields, with the reasons (written as
+    the table ``quarantine``)."""
     from tillwise.plans.stages import quarantine
     return quarantine(spark, data_dir, output_dir)
 
@@ -180,19 +180,20 @@ def approx_product_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- extracts
 
-def ingest_extracts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def ingest_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Both extracts mapped through field_map, parsed, and combined without repeats.
 
     Each extract's header is checked against field_map before rows are read;
-    the combined canonical lines are written (to ``output_path``, default a
-    folder under the shared checkpoint folder) and returned as re-read.
+    the combined canonical lines are written as the table ``canonical_lines``
+    inside ``output_dir`` (default a folder under the shared checkpoint folder)
+    and returned as re-read.
     """
     from tillwise.session import work_path
     from tillwise.sources.sinks import month_of, read_back, write_table
     current = typed_lines(spark, data_dir, CURRENT)
     legacy = typed_lines(spark, data_dir, LEGACY)
     lines = extracts.union_distinct(current, legacy)
-    path = output_path or work_path(spark, "canonical_lines")
+    path = f"{output_dir.rstrip('/')}/canonical_lines" if output_dir else work_path(spark, "canonical_lines")
     write_table(lines.withColumn("month", month_of()), path, partition_by=["month"])
     return read_back(spark, path, CANONICAL_COLUMNS)
 

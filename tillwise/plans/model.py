@@ -19,7 +19,7 @@ class ModelRun:
     otherwise recompute the whole snapshot plan.
     """
 
-    def __init__(self, cleaned: DataFrame, model_path: str | None = None, **params):
+    def __init__(self, cleaned: DataFrame, output_dir: str | None = None, **params):
         spark = cleaned.sparkSession
         shared_dir(spark)
         plan = SnapshotPlan(cleaned)
@@ -28,7 +28,8 @@ class ModelRun:
         self.labels = self.panel.select("snapshot_date", "customer_id", "churned")
         self.features = churn.model_features(self.panel, self.scoring_rows).checkpoint()
         self.model = churn.fit_churn_model(self.features, self.labels, **params)
-        self.model_path = model_path or work_path(spark, "churn_model")
+        self.model_path = (f"{output_dir.rstrip('/')}/churn_model" if output_dir
+                           else work_path(spark, "churn_model"))
         self.model.write().overwrite().save(self.model_path)
 
     def probabilities(self) -> DataFrame:
@@ -48,13 +49,14 @@ def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelRun(cleaned_lines(spark, data_dir)).probabilities()
 
 
-def model_validation_metrics(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def model_validation_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ranking quality of the fitted model on the train and validation panels,
-    also written as a JSON metric document."""
+    also written as the JSON metric document ``model_metrics`` inside ``output_dir``."""
     from tillwise.sources.sinks import write_json
     run = ModelRun(cleaned_lines(spark, data_dir))
     metrics = churn.validation_metrics(run.probabilities())
-    write_json(metrics, output_path or work_path(spark, "model_metrics"))
+    write_json(metrics, f"{output_dir.rstrip('/')}/model_metrics" if output_dir
+               else work_path(spark, "model_metrics"))
     return metrics
 
 

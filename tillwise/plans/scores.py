@@ -65,10 +65,11 @@ def segment_summary(spark: SparkSession, data_dir: str, snapshot_date=None, regi
 
 
 def call_list(spark: SparkSession, data_dir: str, snapshot_date=None, regions=(), segment_names=(),
-              limit: int | None = None, output_path: str | None = None) -> DataFrame:
-    """At-risk customers of a pool, most valuable first, also written as a headed CSV."""
+              limit: int | None = None, output_dir: str | None = None) -> DataFrame:
+    """At-risk customers of a pool, most valuable first, also written as a headed CSV
+    (folder ``call_list`` inside ``output_dir``)."""
     calls = segments.call_list(pool(spark, data_dir, snapshot_date, regions, segment_names), limit)
-    path = output_path or work_path(spark, "call_list")
+    path = f"{output_dir.rstrip('/')}/call_list" if output_dir else work_path(spark, "call_list")
     write_csv(calls.orderBy("call_rank"), path)
     return calls
 

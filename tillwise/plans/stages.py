@@ -196,7 +196,8 @@ def write_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = Non
 
 def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Landed lines whose required fields are unreadable, with sorted reasons; written
-    to ``output_dir`` (default a folder under the shared checkpoint folder).
+    as the table ``quarantine`` inside ``output_dir`` (default a folder under the
+    shared checkpoint folder).
 
     The lines keep their landed columns unchanged; the parsers are the clean
     stage's, applied to the source columns that field_map names.
@@ -212,7 +213,7 @@ def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None
     checks = {name: parse(F.col(f"`{src[name]['source_name']}`"))
               for name, parse in parsers.items() if name in src and src[name]["required"]}
     bad = ingest.quarantine_lines(raw, checks)
-    path = output_dir or work_path(spark, "quarantine")
+    path = f"{output_dir.rstrip('/')}/quarantine" if output_dir else work_path(spark, "quarantine")
     write_table(bad, path)
     return read_back(spark, path)
 
