@@ -189,3 +189,21 @@ def test_rfm_quartiles(spark):
     assert q == [1, 1, 2, 3, 4, 4]
     single = segments.rfm_segments(_risk(spark, [0.3])).collect()[0]
     assert (single.r_score, single.f_score, single.m_score) == (4, 1, 1)
+
+
+def test_sales_slice_filters_and_totals(spark):
+    from tillwise.operators.timeseries import sales_slice
+    # Made-up regional daily rows.
+    rows = [(dt.date(2024, 1, 1), "UK", Decimal("10"), 2, Decimal("5")),
+            (dt.date(2024, 1, 1), "France", Decimal("30"), 1, Decimal("3")),
+            (dt.date(2024, 1, 2), "UK", Decimal("20"), 0, Decimal("1")),
+            (dt.date(2024, 1, 5), "uk", Decimal("99"), 9, Decimal("9"))]
+    df = spark.createDataFrame(rows, "date date, region string, revenue decimal(38,8), orders bigint, "
+                                     "units decimal(38,4)")
+    out = {r.date: r for r in sales_slice(df, "2024-01-01", "2024-01-04", ["UK"]).collect()}
+    assert set(out) == {dt.date(2024, 1, 1), dt.date(2024, 1, 2), None}
+    assert out[None].revenue == Decimal("30") and out[None].trading_days == 2 and out[None].orders == 2
+    assert out[dt.date(2024, 1, 2)].average_order_value == 0.0
+    assert out[dt.date(2024, 1, 1)].trading_days is None
+    empty = sales_slice(df, regions=["Spain"]).collect()
+    assert len(empty) == 1 and empty[0].trading_days == 0 and empty[0].average_order_value == 0.0

@@ -114,6 +114,37 @@ def regional_anomalies(daily_region: DataFrame, **params) -> DataFrame:
                                        "z_score", "direction", "deviation")
 
 
+def sales_slice(daily_region: DataFrame, from_date=None, to_date=None, regions=()) -> DataFrame:
+    """Daily revenue, orders and units over a date range and region list, plus a
+    total row (date null) with the number of trading days.
+
+    An empty region list keeps every region.  Orders are summed over regions,
+    as the regional table counts them.  The input has one row per day and
+    region, so the single-row total is a cheap global aggregate.
+    """
+    rows = daily_region
+    if from_date is not None:
+        rows = rows.where(F.col("date") >= F.lit(str(from_date)).cast("date"))
+    if to_date is not None:
+        rows = rows.where(F.col("date") <= F.lit(str(to_date)).cast("date"))
+    if regions:
+        rows = rows.where(F.col("region").isin(list(regions)))
+    per_day = rows.groupBy("date").agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"),
+                                       F.sum("units").alias("units"))
+    total = per_day.agg(F.lit(None).cast("date").alias("date"),
+                        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+                        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+                        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+                        F.count(F.lit(1)).alias("trading_days"))
+    both = per_day.withColumn("trading_days", F.lit(None).cast("bigint")).unionByName(total)
+    return both.select(
+        "date", F.col("revenue").cast("decimal(38,8)").alias("revenue"),
+        F.col("orders").cast("bigint").alias("orders"), F.col("units").cast("decimal(38,4)").alias("units"),
+        F.col("trading_days").cast("bigint").alias("trading_days"),
+        F.coalesce(F.try_divide(F.col("revenue").cast("double"), F.col("orders").cast("double")),
+                   F.lit(0.0)).alias("average_order_value"))
+
+
 def approx_daily_customers(cleaned: DataFrame, lg_nom_entries: int = 16) -> DataFrame:
     """Daily revenue and orders with a mergeable distinct-customer estimate.
 
@@ -193,3 +224,17 @@ SELECT region, date, revenue, expected_revenue, z_score,
        CAST(revenue AS DOUBLE) - expected_revenue AS deviation
 FROM ({_baseline_sql(DAILY_BY_REGION_SQL, 'region')}) b WHERE is_anomaly
 """
+
+SALES_SLICE_SQL = f"""
+WITH d AS ({DAILY_BY_REGION_SQL}),
+p AS (SELECT date, sum(revenue) AS revenue, sum(orders) AS orders, sum(units) AS units FROM d GROUP BY date)
+SELECT date, CAST(revenue AS DECIMAL(38,8)) AS revenue, CAST(orders AS BIGINT) AS orders,
+       CAST(units AS DECIMAL(38,4)) AS units, CAST(NULL AS BIGINT) AS trading_days,
+       coalesce(CAST(revenue AS DOUBLE) / nullif(orders, 0), 0) AS average_order_value
+FROM p
+UNION ALL
+SELECT NULL, CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,8)), CAST(coalesce(sum(orders), 0) AS BIGINT),
+       CAST(coalesce(sum(units), 0) AS DECIMAL(38,4)), count(*),
+       coalesce(CAST(sum(revenue) AS DOUBLE) / nullif(sum(orders), 0), 0)
+FROM p
+"""

@@ -145,6 +145,11 @@ def regional_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.regional_anomalies(daily_by_region(spark, data_dir))
 
 
+def sales_slice(spark: SparkSession, data_dir: str, from_date=None, to_date=None, regions=()) -> DataFrame:
+    """Daily revenue, orders and units for a date range and regions, with a total row."""
+    return timeseries.sales_slice(daily_by_region(spark, data_dir), from_date, to_date, regions)
+
+
 def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and orders with a sketch-based customer count."""
     return timeseries.approx_daily_customers(cleaned_lines(spark, data_dir))
