@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import cleaning, churn, ingest, periods, scoring, segments, timeseries
 from tillwise.operators import products
 from tillwise.operators.cleaning import CLEAN_COLUMNS, RULES
-from tillwise.plans.features import SnapshotPlan, seasonality, summarize_panels
+from tillwise.plans.features import SnapshotPlan, seasonality
 from tillwise.plans.inputs import CURRENT, raw_lines
 from tillwise.plans.report import movers
 from tillwise.session import shared_dir, work_path
