@@ -68,6 +68,14 @@ def _layout(spark: SparkSession, stage_dir: str | None, name: str, data_dir: str
 
 
 def _readable(spark: SparkSession, path: str) -> bool:
+    """Whether a written table exists (its folder holds a job's success marker)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return False
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")):
+        return True
     try:
         spark.read.parquet(path).schema
         return True
