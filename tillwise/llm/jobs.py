@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.llm import language, mixing, packing, quality, secrets, sharding, simhash, tokens
+from tillwise.llm import language, lines, mixing, neighbours, packing, quality, secrets, sharding, simhash, tokens
 from tillwise.sources.tables import read_table
 
 
@@ -20,6 +20,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.language_report(read_table(spark, data_dir, "documents"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"))
+
+
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are good enough to train on, and the counts behind it."""
     return quality.quality_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
@@ -35,6 +40,11 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.token_file_report(read_table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"))
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of each document repeat an earlier line of the corpus, give or take two edits."""
+    return lines.line_report(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document a mix with the set source weights takes."""
     return mixing.mix_report(read_table(spark, data_dir, "documents"))

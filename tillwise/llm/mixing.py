@@ -12,12 +12,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm.tables import hash_bits, ranked, stored
 
 
+SEED = 11
+
+
+def _shuffled(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 @F.pandas_udf("long")
 def n_words(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Runs of characters other than ASCII white space; 0 for null."""
@@ -51,18 +58,20 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_times: int)
                          F.least(F.col("most").cast("double"), F.col("weight") * level).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_times: int = 3, seed: int = 11
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_times: int = 3, seed: int = SEED
                 ) -> tuple[DataFrame, DataFrame]:
     """The mix, and the documents with their sizes and their sources' targets.
 
     The mix has one row for each time a document is taken: doc_id, source, copy
     (from 0) and ``position`` among all taken, from 0.  A null text has no words;
     documents without words cost nothing and are never taken.  Rows that share
-    an id are documents of their own, told apart by text.  An empty table gives
+    an id are documents of their own, but those equal in id, source and text count
+    as one and are taken together.  An empty table gives
     empty results.  Reruns give the same mix.
     """
     sizes = stored(docs.select("doc_id", "source", n_words("text").alias("size"),
-                               F.xxhash64(F.lit(seed), "doc_id", "text").alias("shuffle")), "sizes")
+                               _shuffled(seed).alias("shuffle"))
+                   .dropDuplicates(["doc_id", "source", "shuffle"]), "sizes")
     targets = source_targets(sizes, weights, most_times)
     bits = hash_bits(sizes.count())
     queued = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
@@ -80,14 +89,22 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_time
     step = F.floor(F.col("finish") * F.lit(1 << bits))
     mix = (ranked(timed.withColumn("all", F.lit(0)), ["all"], step, ["finish", "nth", "shuffle", "copy", "doc_id"],
                   "position", {"size": "sent"})
-           .where(F.col("sent") + F.col("size") <= budget).select("doc_id", "source", "shuffle", "copy", "position"))
+           .where(F.col("sent") + F.col("size") <= budget).select("doc_id", "source", "nth", "shuffle", "copy", "position"))
     return mix, queued
 
 
+def take_mix(docs: DataFrame, **settings) -> DataFrame:
+    """The rows of ``docs`` that ``mix_sources`` takes, each as often as it is taken."""
+    mix, _ = mix_sources(docs, **settings)
+    taken = mix.select(F.col("doc_id").alias("id"), F.col("shuffle").alias("key"), F.col("source").alias("from"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (_shuffled(settings.get("seed", SEED)) == F.col("key"))
+    return docs.join(taken, same & F.col("source").eqNullSafe(F.col("from"))).select(docs.columns)
+
+
 def mix_report(docs: DataFrame) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes of it."""
     mix, queued = mix_sources(docs)
-    times = mix.groupBy(F.col("doc_id").alias("id"), F.col("shuffle").alias("key")).agg(F.count(F.lit(1)).alias("times"))
-    return (queued.join(times, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("shuffle") == F.col("key")), "left")
-            .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken")))
+    times = mix.groupBy("doc_id", "nth", "shuffle").agg(F.count(F.lit(1)).alias("times"))
+    same = [queued[c].eqNullSafe(times[c]) for c in times.columns[:3]]
+    return queued.join(times, same, "left").select(
+        queued["doc_id"], "size", "source_size", "target", (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken"))

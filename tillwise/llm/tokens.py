@@ -23,7 +23,7 @@ from tillwise.llm.text_arrays import SubstringHashes, chunks
 from tillwise.session import work_path
 
 #: Distinct pieces that a worker remembers (about 40 bytes each) before it starts afresh.
-KNOWN_PIECES = 3_000_000
+KNOWN_PIECES = 1_200_000
 
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = True
