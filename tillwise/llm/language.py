@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from tillwise.llm.text_arrays import chunks
 
@@ -149,7 +150,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     letters = docs.withColumn("_letters", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))
     if not len(model.languages):
         return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0), "rejected": F.lit(True)})
-    schema = docs.schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                         StructField("rejected", BooleanType())])
     return letters.mapInArrow(predict, schema)
 
 
