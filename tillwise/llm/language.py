@@ -120,7 +120,7 @@ def fit(labelled: DataFrame, clustered_texts: int = CLUSTERED_TEXTS, clusters: i
     # One row for each language, of which there are few.
     share = known.groupBy("lang").agg((F.lit(clustered_texts) / F.count(F.lit(1))).alias("share"))
     point = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.join(share, "lang").where(point < F.col("share")).select("doc_id", "lang", "text")
+    sample = known.join(F.broadcast(share), "lang").where(point < F.col("share")).select("doc_id", "lang", "text")
     found = sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid array<float>, least double").collect()
     found.sort(key=lambda r: (r["lang"], r["centroid"]))
     return LanguageModel(np.array([r["lang"] for r in found], object),
