@@ -29,7 +29,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+        session.sparkContext.setCheckpointDir(scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -46,7 +46,6 @@ def shared_dir(spark: SparkSession) -> str:
         return ctx_dir.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         local = tempfile.mkdtemp(prefix="tillwise-")
-        spark.conf.set("spark.checkpoint.dir", local)
         spark.sparkContext.setCheckpointDir(local)
         return local
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
