@@ -64,16 +64,17 @@ def rolling_baseline(daily: DataFrame, by: tuple[str, ...] = (), window_days: in
     """
     w = Window.partitionBy(*by).orderBy("date").rowsBetween(-window_days, -1)
     rev = F.col("revenue").cast("double")
-    enough = F.count(rev).over(w) >= min_periods
-    mean = F.when(enough, F.avg(rev).over(w))
-    std = F.when(enough, F.stddev_samp(rev).over(w))
-    out = daily.withColumns({"expected_revenue": mean, "baseline_std": std})
-    diff = F.col("revenue").cast("double") - F.col("expected_revenue")
+    n = F.count(rev).over(w)
+    # Flatness is decided on the exact amounts: a mean of equal doubles can differ from them in its last bits.
+    level = F.when((F.min("revenue").over(w) == F.max("revenue").over(w)) & (n > 1), F.min("revenue").over(w))
+    mean = F.when(n >= min_periods, F.coalesce(level.cast("double"), F.avg(rev).over(w)))
+    std = F.when(n >= min_periods, F.when(level.isNotNull(), 0.0).otherwise(F.stddev_samp(rev).over(w)))
+    out = daily.withColumns({"expected_revenue": mean, "baseline_std": std, "_level": level})
     z = (F.when(F.col("baseline_std").isNull(), F.lit(None).cast("double"))
-         .when(F.col("baseline_std") != 0, diff / F.col("baseline_std"))
-         .when(diff > 0, F.lit(float("inf")))
-         .when(diff < 0, F.lit(float("-inf"))))
-    out = out.withColumn("z_score", z)
+         .when(F.col("_level").isNull(), (F.col("revenue").cast("double") - F.col("expected_revenue")) / F.col("baseline_std"))
+         .when(F.col("revenue") > F.col("_level"), F.lit(float("inf")))
+         .when(F.col("revenue") < F.col("_level"), F.lit(float("-inf"))))
+    out = out.withColumn("z_score", z).drop("_level")
     return out.withColumn("is_anomaly",
                           F.coalesce(F.abs(F.col("z_score")) > z_threshold, F.lit(False)))
 
@@ -186,16 +187,18 @@ def _baseline_sql(daily: str, by: str = "") -> str:
     return f"""
 WITH d AS ({daily}),
 w AS (SELECT d.*, count(revenue) OVER win AS cnt, avg(CAST(revenue AS DOUBLE)) OVER win AS m,
-             stddev_samp(CAST(revenue AS DOUBLE)) OVER win AS sd
+             stddev_samp(CAST(revenue AS DOUBLE)) OVER win AS sd,
+             CASE WHEN min(revenue) OVER win = max(revenue) OVER win AND count(revenue) OVER win > 1
+                  THEN min(revenue) OVER win END AS level
       FROM d WINDOW win AS ({part}ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)),
 x AS (SELECT * EXCLUDE (cnt, m, sd),
-             CASE WHEN cnt >= 14 THEN m END AS expected_revenue,
-             CASE WHEN cnt >= 14 THEN sd END AS baseline_std
+             CASE WHEN cnt >= 14 THEN coalesce(CAST(level AS DOUBLE), m) END AS expected_revenue,
+             CASE WHEN cnt >= 14 THEN CASE WHEN level IS NULL THEN sd ELSE 0 END END AS baseline_std
       FROM w),
-z AS (SELECT *, CASE WHEN baseline_std IS NULL THEN NULL
-                     WHEN baseline_std <> 0 THEN (CAST(revenue AS DOUBLE) - expected_revenue) / baseline_std
-                     WHEN CAST(revenue AS DOUBLE) > expected_revenue THEN CAST('inf' AS DOUBLE)
-                     WHEN CAST(revenue AS DOUBLE) < expected_revenue THEN CAST('-inf' AS DOUBLE) END AS z_score
+z AS (SELECT * EXCLUDE (level), CASE WHEN baseline_std IS NULL THEN NULL
+                     WHEN level IS NULL THEN (CAST(revenue AS DOUBLE) - expected_revenue) / baseline_std
+                     WHEN revenue > level THEN CAST('inf' AS DOUBLE)
+                     WHEN revenue < level THEN CAST('-inf' AS DOUBLE) END AS z_score
       FROM x)
 SELECT *, coalesce(abs(z_score) > 2.5, false) AS is_anomaly FROM z
 """

@@ -198,7 +198,7 @@ def ingest_extracts(spark: SparkSession, data_dir: str, output_dir: str | None =
     current = typed_lines(spark, data_dir, CURRENT)
     legacy = typed_lines(spark, data_dir, LEGACY)
     lines = extracts.union_distinct(current, legacy)
-    path = f"{output_dir.rstrip('/')}/canonical_lines" if output_dir else work_path(spark, "canonical_lines")
+    path = f"{output_dir.rstrip('/')}/canonical_lines" if output_dir else work_path(spark, "canonical_lines", unique=True)
     write_table(lines.withColumn("month", month_of()), path, partition_by=["month"])
     return read_back(spark, path, CANONICAL_COLUMNS)
 

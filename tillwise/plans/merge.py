@@ -2,9 +2,8 @@
 
 The cleaned lines are stored partitioned by kind and month.  A merge cleans
 the new lines, reads only the (kind, month) partitions they touch, drops
-lines already stored (equal in all eight parsed columns), and rewrites just
-those partitions with dynamic partition overwrite.  Re-running a merge finds
-nothing new and writes nothing.
+lines already stored (equal in all eight parsed columns), and appends the rest.
+Re-running a merge finds nothing new and writes nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from tillwise.operators.cleaning import CLEAN_COLUMNS, STORED_LINES_SCHEMA, clea
 from tillwise.plans.inputs import typed_lines
 from tillwise.session import shared_dir, work_path
 from tillwise.sources.mapping import CANONICAL_COLUMNS
-from tillwise.sources.sinks import month_of, read_back, write_table
+from tillwise.sources.sinks import month_of, write_table
 
 #: Default merge instant: this many days before the latest arrival.
 DEFAULT_LOOKBACK_DAYS = 30
@@ -32,9 +31,9 @@ def _same_line(a: DataFrame, b: DataFrame):
 def merge_into(spark: SparkSession, lines_path: str, new_cleaned: DataFrame) -> int:
     """Insert cleaned lines not yet stored into the partitioned table; returns rows inserted.
 
-    Only the touched (kind, month) partitions are read and rewritten.  The
-    merged partitions are checkpointed before the overwrite, so the write
-    never reads the files it replaces.
+    Only the (kind, month) partitions of new lines are read, and stored files are
+    never rewritten.  A merge that stopped half-way can be run again: what it
+    had stored by then counts as stored.
     """
     shared_dir(spark)
     new = new_cleaned.withColumn("month", month_of()).dropDuplicates(CANONICAL_COLUMNS)
@@ -51,9 +50,7 @@ def merge_into(spark: SparkSession, lines_path: str, new_cleaned: DataFrame) ->
     added = inserts.count()
     if added == 0:
         return 0
-    merged = existing.unionByName(inserts).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("kind", "month").parquet(lines_path))
+    write_table(inserts, lines_path, partition_by=["kind", "month"], mode="append")
     return added
 
 
@@ -69,12 +66,13 @@ def merge_late_lines(spark: SparkSession, data_dir: str, instant: dt.datetime |
     if instant is None:
         # Epoch microseconds keep the instant independent of time zones.
         latest = typed.agg(F.unix_micros(F.max("received_at"))).first()[0]
-        cut = F.timestamp_micros(F.lit(latest - DEFAULT_LOOKBACK_DAYS * 86_400_000_000))
+        before_latest = None if latest is None else latest - DEFAULT_LOOKBACK_DAYS * 86_400_000_000
+        cut = F.timestamp_micros(F.lit(before_latest).cast("long"))
     else:
         cut = F.lit(str(instant)).cast("timestamp")
-    path = (stage_dir or work_path(spark, "merge_late_lines")) + "/lines"
+    path = (stage_dir or work_path(spark, "merge_late_lines", unique=True)) + "/lines"
     before = clean_lines(typed.where(F.col("received_at") < cut).drop("received_at"))
     write_table(before.withColumn("month", month_of()), path, partition_by=["kind", "month"])
     late = clean_lines(typed.where(F.col("received_at") >= cut).drop("received_at"))
     merge_into(spark, path, late)
-    return read_back(spark, path, CLEAN_COLUMNS)
+    return spark.read.schema(STORED_LINES_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)

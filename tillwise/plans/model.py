@@ -28,7 +28,7 @@ class ModelRun:
         self.features = churn.model_features(self.panel, self.scoring_rows).checkpoint()
         self.model = churn.fit_churn_model(self.features, self.labels, **params)
         self.model_path = (f"{output_dir.rstrip('/')}/churn_model" if output_dir
-                           else work_path(spark, "churn_model"))
+                           else work_path(spark, "churn_model", unique=True))
         self.model.write().overwrite().save(self.model_path)
 
     def probabilities(self) -> DataFrame:
@@ -55,7 +55,7 @@ def model_validation_metrics(spark: SparkSession, data_dir: str, output_dir: str
     run = ModelRun(cleaned_lines(spark, data_dir))
     metrics = churn.validation_metrics(run.probabilities())
     write_json(metrics, f"{output_dir.rstrip('/')}/model_metrics" if output_dir
-               else work_path(spark, "model_metrics"))
+               else work_path(spark, "model_metrics", unique=True))
     return metrics
 
 

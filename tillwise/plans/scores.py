@@ -69,7 +69,7 @@ def call_list(spark: SparkSession, data_dir: str, snapshot_date=None, regions=()
     """At-risk customers of a pool, most valuable first, also written as a headed CSV
     (folder ``call_list`` inside ``output_dir``)."""
     calls = segments.call_list(pool(spark, data_dir, snapshot_date, regions, segment_names), limit)
-    path = f"{output_dir.rstrip('/')}/call_list" if output_dir else work_path(spark, "call_list")
+    path = f"{output_dir.rstrip('/')}/call_list" if output_dir else work_path(spark, "call_list", unique=True)
     write_csv(calls.orderBy("call_rank"), path)
     return calls
 

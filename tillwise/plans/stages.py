@@ -19,20 +19,19 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import cleaning, churn, ingest, periods, scoring, segments, timeseries
 from tillwise.operators import products
-from tillwise.operators.cleaning import CLEAN_COLUMNS, RULES
+from tillwise.operators.cleaning import CLEAN_COLUMNS, RULES, STORED_LINES_SCHEMA
 from tillwise.plans.features import SnapshotPlan, seasonality
 from tillwise.plans.inputs import CURRENT, raw_lines
 from tillwise.plans.report import movers
 from tillwise.session import shared_dir, work_path
 from tillwise.sources.mapping import CANONICAL_COLUMNS, date_format_of, map_columns, mapped_and_missing
 from tillwise.sources.sinks import month_of, read_back, write_json, write_table
-from tillwise.sources.tables import read_field_map
+from tillwise.sources.tables import read_field_map, table_path
 
 
 class Layout:
@@ -49,38 +48,39 @@ class Layout:
     def part(self, *names: str) -> str:
         return "/".join([self.root, *names])
 
-    @property
-    def sales(self) -> str:
-        return self.part("lines", "kind=sale")
 
-    @property
-    def returns(self) -> str:
-        return self.part("lines", "kind=return")
+def _layout(spark: SparkSession, stage_dir: str | None, name: str) -> Layout:
+    """The given stage folder, or a new one for this run alone."""
+    return Layout(stage_dir or work_path(spark, name, unique=True))
 
 
-def _layout(spark: SparkSession, stage_dir: str | None, name: str, data_dir: str = "") -> Layout:
-    """The given stage folder, or a default one per job and data folder, so that
-    restarts reuse a folder's own tables and never another folder's."""
-    if stage_dir:
-        return Layout(stage_dir)
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return Layout(work_path(spark, name, key))
-
-
-def _readable(spark: SparkSession, path: str) -> bool:
-    """Whether a written table exists (its folder holds a job's success marker)."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
+def _files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and time of change of the files in a table's folder (or of the one file)."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(folder):
+        return []
+    return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(folder))
+
+
+def _input_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest that changes when a file of the extract or of its column map does."""
+    found = [_files(spark, table_path(data_dir, t)) for t in (CURRENT, "field_map")]
+    return hashlib.sha256(repr((data_dir, found)).encode()).hexdigest()
+
+
+def _finish(spark: SparkSession, lay: Layout, stage: str, state: str) -> None:
+    """Record that ``stage`` has written all its tables from input in this state."""
+    write_json(spark.createDataFrame([(state,)], "state string"), lay.part("finished", stage))
+
+
+def _finished(spark: SparkSession, lay: Layout, stage: str, data_dir: str) -> bool:
+    """Whether a stage folder holds the whole result of ``stage`` for the input as it is now."""
+    path = lay.part("finished", stage)
+    if not any(name == "_SUCCESS" for name, *_ in _files(spark, path)):
         return False
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")):
-        return True
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    recorded = spark.read.schema("state string").json(path).first()
+    return recorded is not None and recorded[0] == _input_state(spark, data_dir)
 
 
 # ---------------------------------------------------------------- clean
@@ -102,37 +102,43 @@ def clean_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = None
     """Map, parse, deduplicate, split and filter the landed lines; write the
     cleaned sales and returns and the quality report; return the written rows.
 
-    The profile of the parsed lines and the per-rule counts are observed
-    during the single write job (no extra pass over the extract); only the
-    distinct counts of the KPIs read the written table again.
+    The judged lines are stored once; the counts of the quality report and the
+    cleaned tables all come from there, so they agree even if tasks are rerun.
     """
-    lay = _layout(spark, stage_dir, "clean_stage", data_dir)
+    lay = _layout(spark, stage_dir, "clean_stage")
+    state = _input_state(spark, data_dir)
     raw, typed, mapped_cols, missing_cols = _parse(spark, data_dir)
-    raw_obs = Observation("parsed_profile")
-    typed = typed.observe(
-        raw_obs, F.count(F.lit(1)).alias("rows_read"), F.min("date").alias("date_min"),
+    prof = typed.agg(
+        F.count(F.lit(1)).alias("rows_read"), F.min("date").alias("date_min"),
         F.max("date").alias("date_max"), F.count_if(F.col("date").isNull()).alias("unparsed_dates"),
         F.count_if(cleaning.is_return(cancellation_prefix)).alias("cancellation_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in CANONICAL_COLUMNS])
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in CANONICAL_COLUMNS]).first()
     lines = cleaning.deduplicate(typed) if drop_exact_duplicates else typed.withColumn("copies", F.lit(1))
     tagged = cleaning.tag_rules(lines, cancellation_prefix=cancellation_prefix,
                                 product_code_pattern=product_code_pattern,
                                 min_unit_price=min_unit_price, drop_missing_customer=drop_missing_customer)
-    rule_obs = Observation("rule_counts")
-    tagged = tagged.observe(
-        rule_obs, F.count(F.lit(1)).alias("distinct_rows"),
+    judged = lay.part("judged_lines")
+    write_table(tagged, judged)
+    tagged = spark.read.schema(tagged.schema).parquet(judged)
+    rules = tagged.agg(
+        F.count(F.lit(1)).alias("distinct_rows"),
         *[F.count_if(F.col("failed_rule") == name).alias(name) for name, _ in RULES[1:]],
         F.count_if((F.col("failed_rule") == "split_cancellations") & F.col("kind").isNull())
-        .alias("returns_dropped"))
+        .alias("returns_dropped")).first()
     kept = cleaning.finish_clean(tagged).withColumn("month", month_of())
     write_table(kept, lay.lines, partition_by=["kind", "month"])
-    prof, rules = raw_obs.get, rule_obs.get
-    written = read_back(spark, lay.lines, CLEAN_COLUMNS)
+    written = _stored_lines(spark, lay)
     _write_quality_report(spark, lay, written, prof, rules, mapped_cols, missing_cols,
                           drop_exact_duplicates, drop_missing_customer)
+    _finish(spark, lay, "clean", state)
     return written
 
 
+def _stored_lines(spark: SparkSession, lay: Layout) -> DataFrame:
+    """The written sales and returns; the declared schema also reads a table without rows."""
+    return spark.read.schema(STORED_LINES_SCHEMA).parquet(lay.lines).select(*CLEAN_COLUMNS)
+
+
 def _write_quality_report(spark, lay, written, prof, rules, mapped_cols, missing_cols,
                           drop_exact_duplicates, drop_missing_customer):
     rows_read = prof["rows_read"]
@@ -186,20 +192,17 @@ def _write_quality_report(spark, lay, written, prof, rules, mapped_cols, missing
 
 
 def cleaned_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
-    """The cleaned lines of a stage folder, running the clean stage when absent."""
-    lay = _layout(spark, stage_dir, "clean_stage", data_dir)
-    if not _readable(spark, lay.lines):
+    """The cleaned lines of a stage folder, running the clean stage if they are absent or the input has changed."""
+    lay = _layout(spark, stage_dir, "clean_stage")
+    if not _finished(spark, lay, "clean", data_dir):
         clean_stage(spark, data_dir, lay.root)
-    return read_back(spark, lay.lines, CLEAN_COLUMNS)
+    return _stored_lines(spark, lay)
 
 
 def write_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Write cleaned sales and returns (overwriting) and return both as re-read."""
-    lay = _layout(spark, stage_dir, "write_tables", data_dir)
-    clean_stage(spark, data_dir, lay.root)
-    sales = read_back(spark, lay.sales).drop("month").withColumn("kind", F.lit("sale"))
-    rets = read_back(spark, lay.returns).drop("month").withColumn("kind", F.lit("return"))
-    return sales.unionByName(rets).select(*CLEAN_COLUMNS)
+    lay = _layout(spark, stage_dir, "write_tables")
+    return clean_stage(spark, data_dir, lay.root)
 
 
 def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -221,7 +224,7 @@ def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None
     checks = {name: parse(F.col(f"`{src[name]['source_name']}`"))
               for name, parse in parsers.items() if name in src and src[name]["required"]}
     bad = ingest.quarantine_lines(raw, checks)
-    path = f"{output_dir.rstrip('/')}/quarantine" if output_dir else work_path(spark, "quarantine")
+    path = f"{output_dir.rstrip('/')}/quarantine" if output_dir else work_path(spark, "quarantine", unique=True)
     write_table(bad, path)
     return read_back(spark, path)
 
@@ -235,41 +238,34 @@ FEATURE_TABLES = ["train_panel", "val_panel", "scoring_frame", "daily_series", "
 def feature_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Build and write the panels and the daily, regional and product tables;
     return a row count summary per written table."""
-    lay = _layout(spark, stage_dir, "pipeline", data_dir)
+    lay = _layout(spark, stage_dir, "pipeline")
     cleaned = cleaned_tables(spark, data_dir, lay.root)
+    state = _input_state(spark, data_dir)
     plan = SnapshotPlan(cleaned, materialize=False)
-    write_table(plan.training_panel(), lay.part("features", "panels"), partition_by=["role"])
+    # Both panels come from one stored table, so the snapshots are built once.
+    panels = plan.training_panel()
+    write_table(panels, lay.part("features", "panels"))
+    stored = spark.read.schema(panels.schema).parquet(lay.part("features", "panels"))
+    write_table(stored.where("role = 'train'"), lay.part("features", "train_panel"))
+    write_table(stored.where("role = 'validation'"), lay.part("features", "val_panel"))
     write_table(plan.scoring_frame(), lay.part("features", "scoring_frame"))
     write_table(timeseries.daily_series(cleaned), lay.part("features", "daily_series"))
     write_table(timeseries.daily_by_region(cleaned), lay.part("features", "daily_by_region"))
     write_table(products.product_summary(cleaned), lay.part("features", "product_summary"))
+    _finish(spark, lay, "features", state)
     return feature_summary(spark, lay)
 
 
-def _panel(spark: SparkSession, lay: Layout, role: str) -> DataFrame:
-    path = lay.part("features", "panels", f"role={role}")
-    if _readable(spark, path):
-        return read_back(spark, path).withColumn("role", F.lit(role))
-    schema = read_back(spark, lay.part("features", "scoring_frame")).schema
-    empty = spark.createDataFrame([], schema).withColumn("role", F.lit(role))
-    return empty.withColumn("churned", F.lit(None).cast("int"))
-
-
 def feature_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> dict[str, DataFrame]:
-    """The feature-stage tables of a stage folder, running the stage when absent."""
-    lay = _layout(spark, stage_dir, "pipeline", data_dir)
-    if not _readable(spark, lay.part("features", "product_summary")):
+    """The feature-stage tables of a stage folder, running the stage if they are absent or the input has changed."""
+    lay = _layout(spark, stage_dir, "pipeline")
+    if not _finished(spark, lay, "features", data_dir):
         feature_stage(spark, data_dir, lay.root)
-    out = {"train_panel": _panel(spark, lay, "train"), "val_panel": _panel(spark, lay, "validation")}
-    for t in FEATURE_TABLES[2:]:
-        out[t] = read_back(spark, lay.part("features", t))
-    return out
+    return {t: read_back(spark, lay.part("features", t)) for t in FEATURE_TABLES}
 
 
 def feature_summary(spark: SparkSession, lay: Layout) -> DataFrame:
-    tabs = {"train_panel": _panel(spark, lay, "train"), "val_panel": _panel(spark, lay, "validation")}
-    for t in FEATURE_TABLES[2:]:
-        tabs[t] = read_back(spark, lay.part("features", t))
+    tabs = {t: read_back(spark, lay.part("features", t)) for t in FEATURE_TABLES}
     parts = []
     for name in FEATURE_TABLES:
         df = tabs[name]
@@ -290,8 +286,9 @@ def feature_summary(spark: SparkSession, lay: Layout) -> DataFrame:
 def model_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = None, **model_params) -> DataFrame:
     """Fit the churn model on the training panel, score current customers, detect
     anomalies, and write scores, baseline, anomalies and model metrics."""
-    lay = _layout(spark, stage_dir, "pipeline", data_dir)
+    lay = _layout(spark, stage_dir, "pipeline")
     shared_dir(spark)
+    state = _input_state(spark, data_dir)
     tabs = feature_tables(spark, data_dir, lay.root)
     panel = tabs["train_panel"].unionByName(tabs["val_panel"])
     scoring_rows = tabs["scoring_frame"]
@@ -320,13 +317,14 @@ def model_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = None
     }
     for name, df in metrics.items():
         write_json(df, lay.part("model", "metrics", name))
+    _finish(spark, lay, "model", state)
     return read_back(spark, lay.part("model", "churn_scores")).select(
         "customer_id", "snapshot_date", "churn_probability", "risk_rank", "at_risk")
 
 
 def churn_scores(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
-    lay = _layout(spark, stage_dir, "pipeline", data_dir)
-    if not _readable(spark, lay.part("model", "churn_scores")):
+    lay = _layout(spark, stage_dir, "pipeline")
+    if not _finished(spark, lay, "model", data_dir):
         model_stage(spark, data_dir, lay.root)
     return read_back(spark, lay.part("model", "churn_scores"))
 
@@ -339,7 +337,7 @@ def report_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = Non
     """Period KPIs with distortion flags; writes the metric document (KPIs,
     concentration, cancellation match, movers, current-period anomalies, top of
     the call list) and a narrative-safe copy without withheld metrics."""
-    lay = _layout(spark, stage_dir, "pipeline", data_dir)
+    lay = _layout(spark, stage_dir, "pipeline")
     cleaned = cleaned_tables(spark, data_dir, lay.root)
     p = periods.period_bounds(cleaned, comparison_days)
     kpis = periods.period_kpis(cleaned, p)
@@ -389,7 +387,7 @@ def full_run(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -
     so a failed run restarts from the last completed stage.  Returns one row
     per written table with its stage and row count.
     """
-    lay = _layout(spark, stage_dir, "full_run", data_dir)
+    lay = _layout(spark, stage_dir, "full_run")
     clean_stage(spark, data_dir, lay.root)
     feature_stage(spark, data_dir, lay.root)
     model_stage(spark, data_dir, lay.root)
