@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tillwise.llm.tables import hash_bits, ranked, stored
 
@@ -25,7 +26,7 @@ def _shuffled(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def n_words(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Runs of characters other than ASCII white space; 0 for null."""
     for text in texts:

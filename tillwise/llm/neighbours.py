@@ -33,6 +33,8 @@ INTRODUCED = 6
 STEPS = 3
 LOOKED_AT = 60
 WIDTH = 100
+#: The longest vectors, where every search starts besides its own node: they have large products with many.
+ENTRIES = 64
 
 _NEAR = "array<struct<score:float,node:long>>"
 
@@ -140,7 +142,10 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, steps: int =
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(products)], ["query", "node", "score"])
 
     asked = stored(queries.join(nodes, "node").select("query", "node", F.col("vector").alias("asked")), "asked")
-    found, fresh = None, asked.select("query", "node")
+    length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
+    entries = F.array(*[F.lit(r[0]) for r in nodes.orderBy(length.desc(), "node").limit(ENTRIES).select("node").collect()])
+    found = None
+    fresh = asked.select("query", F.explode(F.array_union(F.array("node"), entries.cast("array<bigint>"))).alias("node"))
     for step in range(steps + 1):
         scored = (fresh.join(asked.select("query", "asked"), "query").join(nodes, "node")
                   .select("query", "node", "asked", "vector").mapInArrow(score, "query long, node long, score double")
