@@ -1,13 +1,11 @@
 """Distributed ranks, prefix sums and top-k.
 
 An unpartitioned window (``Window.orderBy(...)`` without ``partitionBy``) moves
-every row into one task.  ``global_rank`` instead cuts the sort order into
-ranges at split points taken from a sample, frozen as literals, so that
-recomputing a lost partition gives the same ranges.  Each range is ranked by a
-window partitioned on (group, range); the rows and sums of earlier ranges,
-totalled in a tiny aggregate, become each range's offset.  Split keys include
-the tie-breaker, so a value shared by a third of the rows still spreads over
-many ranges.
+every row into one task.  ``global_rank`` instead deals the rows into sorted
+ranges once and stores them with their places; the rows and sums of earlier
+ranges, totalled in a tiny aggregate, then become each range's offset.  Range
+keys include the tie-breaker, so a value shared by a third of the rows still
+spreads over many ranges.
 
 Order keys follow Spark's default null placement: nulls first ascending, last
 descending.
@@ -17,129 +15,63 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.session import shared_dir
 
-#: Sample rows drawn per range when choosing split points.
-SAMPLES_PER_RANGE = 40
-#: Inputs with at most this many rows (counted first) are ranked by one window
-#: per group: a proven bound small enough for a single task.
-SMALL_INPUT_ROWS = 200_000
-
 
 def _sort_exprs(order: list[tuple[str, bool]]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last() for c, asc in order]
 
 
-def _at_or_after(order: list[tuple[str, bool]], split: tuple) -> Column:
-    """Row key at or after a split key in the lexicographic sort order."""
-    before = F.lit(False)
-    equal_prefix = F.lit(True)
-    for (c, asc), v in zip(order, split):
-        k = F.col(c)
-        before = before | (equal_prefix & _strictly_before(k, v, asc))
-        equal_prefix = equal_prefix & k.eqNullSafe(F.lit(v))
-    return ~before
-
-
-def _strictly_before(k: Column, v, asc: bool) -> Column:
-    lit = F.lit(v)
-    if asc:
-        if v is None:
-            return F.lit(False)
-        return k.isNull() | F.coalesce(k < lit, F.lit(False))
-    if v is None:
-        return k.isNotNull()
-    return F.coalesce(k > lit, F.lit(False))
-
-
-def _bucket_expr(order: list[tuple[str, bool]], splits: list[tuple]) -> Column:
-    """Range index of a row: the number of split keys at or before it (binary search)."""
-    def pick(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_at_or_after(order, splits[mid - 1]), pick(mid, hi)).otherwise(pick(lo, mid - 1))
-    return pick(0, len(splits))
-
-
-def split_points(df: DataFrame, order: list[tuple[str, bool]], ranges: int | None = None,
-                 seed: int = 17) -> list[tuple]:
-    """Up to ``ranges - 1`` split keys of the sort order, from a seeded sample.
-
-    The sample is the rows with the smallest random tags (a distributed
-    take-ordered: each task keeps only its best few), so one pass gives a
-    uniform sample without counting the rows first.
-    """
-    spark = df.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if ranges <= 1:
-        return []
-    keys = [c for c, _ in order]
-    want = ranges * SAMPLES_PER_RANGE
-    sample = (df.select(*keys).orderBy(F.rand(seed)).limit(want)
-              .orderBy(*_sort_exprs(order)))
-    rows = [tuple(r) for r in sample.collect()]
-    if not rows:
-        return []
-    step = max(1, len(rows) // ranges)
-    out: list[tuple] = []
-    for i in range(step, len(rows), step):
-        if not out or rows[i] != out[-1]:
-            out.append(rows[i])
-    return out[: ranges - 1]
+def _added(base: Column, more: Column, kind: T.DataType) -> Column:
+    """``base + more``, keeping every decimal digit (38-digit operands would lose one)."""
+    if isinstance(kind, T.DecimalType):
+        kind = T.DecimalType(min(kind.precision, 37), kind.scale)
+    return F.coalesce(base.cast(kind), F.lit(0).cast(kind)) + more.cast(kind)
 
 
 def global_rank(df: DataFrame, order: list[tuple[str, bool]], partition_by: tuple[str, ...] = (),
                 rank_col: str = "rank", sum_col: str | None = None, cum_col: str | None = None,
-                ranges: int | None = None, sums: dict[str, str] | None = None,
-                sample_df: DataFrame | None = None) -> DataFrame:
-    """Add ``rank_col`` = 1..n in ``order`` within each ``partition_by`` group.
+                ranges: int | None = None, sums: dict[str, str] | None = None) -> DataFrame:
+    """Add ``rank_col`` = 1..n in ``order`` within each ``partition_by`` group (nulls are a group).
 
     ``order`` must be a total order (end with a unique tie-breaker) for ranks to
     be deterministic.  ``sums`` maps a column to the name of its running total
     through each row (``sum_col``/``cum_col`` is the one-column shorthand).
     Meant for a few large groups (such as score cutoffs); for many small groups
-    a plain partitioned window is enough.  ``sample_df`` (a frame holding the
-    order columns with the same rows, usually the un-derived input) is sampled
-    for split points instead of ``df``, so chained ranks do not recompute each
-    other's windows.
+    a plain partitioned window is enough.  ``ranges`` sets the number of ranges,
+    by default the session's shuffle partitions, merged where they are small.
     """
     sums = dict(sums or {})
     if sum_col:
         sums[sum_col] = cum_col or f"cum_{sum_col}"
-    if sample_df is None:
-        # The count, the sample and the ranking all read the input: materialise
-        # it once in the shared checkpoint folder instead of recomputing it.
-        shared_dir(df.sparkSession)
-        df = df.checkpoint()
-        sample_df = df
-    if sample_df.count() <= SMALL_INPUT_ROWS:
-        w = Window.partitionBy(*partition_by).orderBy(*_sort_exprs(order))
-        out = df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
-        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        for c, name in sums.items():
-            out = out.withColumn(name, F.sum(c).over(running))
-        return out
-    full_order = [(c, True) for c in partition_by] + list(order)
-    splits = split_points(sample_df, full_order, ranges)
-    bucketed = df.withColumn("_range", _bucket_expr(full_order, splits))
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.sum(c).alias(f"_s{i}") for i, c in enumerate(sums)]
-    totals = bucketed.groupBy(*partition_by, "_range").agg(*aggs)
-    before = Window.partitionBy(*partition_by).orderBy("_range").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offs = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_off")]
-    offs += [F.sum(f"_s{i}").over(before).alias(f"_o{i}") for i in range(len(sums))]
-    offsets = totals.select(*partition_by, "_range", *offs)
-    # One row per (group, range): bounded by groups x ranges, so it is broadcast.
-    joined = bucketed.join(F.broadcast(offsets), [*partition_by, "_range"], "left")
-    w = Window.partitionBy(*partition_by, "_range").orderBy(*_sort_exprs(order))
-    out = joined.withColumn(rank_col, F.col("_n_off") + F.row_number().over(w))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keys = [F.col(c).asc_nulls_first() for c in partition_by] + _sort_exprs(order)
+    dealt = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    shared_dir(df.sparkSession)
+    # The id holds the range in its upper bits and the row's place there in the lower 33.
+    placed = dealt.sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_range", F.shiftright("_at", 33))
+
+    groups = [F.col(c).alias(f"_g{i}") for i, c in enumerate(partition_by)]
+    names = [f"_g{i}" for i in range(len(groups))]
+    totals = placed.groupBy(*groups, F.col("_range").alias("_of")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"),
+        *[F.sum(c).alias(f"_s{i}") for i, c in enumerate(sums)])
+    before = Window.partitionBy(*names).orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *names, "_of", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+        *[F.sum(f"_s{i}").over(before).alias(f"_o{i}") for i in range(len(sums))])
+    # At most one row for each range and each group, so it is broadcast.
+    same = F.col("_range") == F.col("_of")
+    for name, c in zip(names, partition_by):
+        same = same & F.col(name).eqNullSafe(F.col(c))
+    out = placed.join(F.broadcast(offsets), same).withColumn(rank_col, F.col("_at") + F.col("_shift"))
+    running = Window.partitionBy(*partition_by, "_range").orderBy("_at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     for i, (c, name) in enumerate(sums.items()):
-        out = out.withColumn(name, F.coalesce(F.col(f"_o{i}"), F.lit(0)) + F.sum(c).over(running))
-    return out.drop("_range", "_n_off", *[f"_o{i}" for i in range(len(sums))])
+        out = out.withColumn(name, _added(F.col(f"_o{i}"), F.sum(c).over(running), totals.schema[f"_s{i}"].dataType))
+    return out.drop("_at", "_range", "_of", "_shift", *names, *[f"_o{i}" for i in range(len(sums))])
 
 
 def top_k(df: DataFrame, order: list[tuple[str, bool]], k: int, rank_col: str = "rank") -> DataFrame:

@@ -49,12 +49,13 @@ def latest_cutoff(scores: DataFrame):
 def pool(spark: SparkSession, data_dir: str, snapshot_date=None, regions=(), segment_names=()) -> DataFrame:
     """Scored customers of one cutoff (default the latest) with segments, filtered.
 
-    The ranked and flagged scores feed four more ranks and a join, so they are
-    checkpointed once to the shared folder rather than recomputed.
+    Only that cutoff's scores are ranked.  They feed more ranks and a join, so
+    they are checkpointed once to the shared folder rather than recomputed.
     """
     shared_dir(spark)
-    risk = scoring.rank_and_flag(score_table(spark, data_dir)).checkpoint()
-    day = snapshot_date or latest_cutoff(score_table(spark, data_dir))
+    scores = score_table(spark, data_dir)
+    day = snapshot_date or latest_cutoff(scores)
+    risk = scoring.rank_and_flag(scores.where(F.col("snapshot_date") == F.lit(day).cast("date"))).checkpoint()
     return segments.customer_pool(risk, segments.rfm_segments(risk), day, regions, segment_names)
 
 
