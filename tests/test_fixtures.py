@@ -19,7 +19,7 @@ from tillwise.sources.tables import read_transactions
 
 # Made-up invoice lines: padding, a trimmed repeat, service codes, a
 # cancellation, a zero price, an unreadable date and a comma inside quotes.
-CSV = """Invoice,InvoiceDate,Customer ID,StockCode,Description,Quantity,Price,Country
+CSV = """invoice,invoice_date,customer_no,stock_code,description,quantity,price,country
 1001,2020-01-10 10:00:00,1.0,10001, MUG ,2,5.00,UK
 1001,2020-01-10 10:00:00,1.0,10001,MUG,2,5.00,UK
 1001,2020-01-10 10:00:00,1.0,POST,POSTAGE,1,3.00,UK

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from tillwise.operators import periods
 from tillwise.plans import features, jobs, report, scores
+from tillwise.plans.inputs import cleaned_lines, kept_lines_with_repeats
 
 
 def _plan(df) -> str:
@@ -30,6 +32,9 @@ def test_snapshot_windows_are_partitioned(spark, small_dir):
             assert "customer_id" in line, line
 
 
-def test_period_filters_reach_lines_before_aggregation(spark, small_dir):
-    plan = _plan(report.period_kpis(spark, small_dir))
-    assert "Filter" in plan
+def test_period_filter_comes_before_repeats_are_collapsed(spark, small_dir):
+    period = periods.period_bounds(kept_lines_with_repeats(spark, small_dir))
+    lines = periods.in_periods(cleaned_lines(spark, small_dir), period)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert str(period.current_start) in plan[plan.index("Aggregate"):]
+    assert str(period.current_start) not in plan[:plan.index("Aggregate")]

@@ -146,6 +146,13 @@ def sales_slice(daily_region: DataFrame, from_date=None, to_date=None, regions=(
                    F.lit(0.0)).alias("average_order_value"))
 
 
+def slice_options(cleaned: DataFrame) -> DataFrame:
+    """One row: the first and last day with a sale, and the regions that had one, sorted."""
+    sales = cleaned.where((F.col("kind") == "sale") & F.col("date").isNotNull())
+    return sales.agg(F.to_date(F.min("date")).alias("date_min"), F.to_date(F.max("date")).alias("date_max"),
+                     F.sort_array(F.collect_set("region")).alias("regions"))
+
+
 def approx_daily_customers(cleaned: DataFrame, lg_nom_entries: int = 16) -> DataFrame:
     """Daily revenue and orders with a mergeable distinct-customer estimate.
 
@@ -241,3 +248,9 @@ SELECT NULL, CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,8)), CAST(coalesce(sum
        coalesce(CAST(sum(revenue) AS DOUBLE) / nullif(sum(orders), 0), 0)
 FROM p
 """
+
+SLICE_OPTIONS_SQL = f"""
+SELECT (SELECT min(date) FROM ({DAILY_SERIES_SQL}) d) AS date_min,
+       (SELECT max(date) FROM ({DAILY_SERIES_SQL}) d) AS date_max,
+       coalesce((SELECT list(DISTINCT region ORDER BY region) FROM ({DAILY_BY_REGION_SQL}) r), []) AS regions
+"""

@@ -17,6 +17,7 @@ from tillwise.plans.inputs import (
     CURRENT,
     LEGACY,
     cleaned_lines,
+    kept_lines_with_repeats,
     profile_columns,
     raw_lines,
     typed_lines,
@@ -150,6 +151,11 @@ def sales_slice(spark: SparkSession, data_dir: str, from_date=None, to_date=None
     return timeseries.sales_slice(daily_by_region(spark, data_dir), from_date, to_date, regions)
 
 
+def slice_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days and regions that sales can be sliced by; repeats don't matter, so none are collapsed."""
+    return timeseries.slice_options(kept_lines_with_repeats(spark, data_dir))
+
+
 def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and orders with a sketch-based customer count."""
     return timeseries.approx_daily_customers(cleaned_lines(spark, data_dir))

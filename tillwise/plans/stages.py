@@ -27,11 +27,18 @@ from tillwise.operators import products
 from tillwise.operators.cleaning import CLEAN_COLUMNS, RULES, STORED_LINES_SCHEMA
 from tillwise.plans.features import SnapshotPlan, seasonality
 from tillwise.plans.inputs import CURRENT, raw_lines
-from tillwise.plans.report import movers
+from tillwise.plans.report import movers, write_document
 from tillwise.session import shared_dir, work_path
-from tillwise.sources.mapping import CANONICAL_COLUMNS, date_format_of, map_columns, mapped_and_missing
+from tillwise.sources.mapping import (
+    CANONICAL_COLUMNS,
+    REQUIRED_COLUMNS,
+    date_format_of,
+    extract_mapping,
+    map_columns,
+    mapped_and_missing,
+)
 from tillwise.sources.sinks import month_of, read_back, write_json, write_table
-from tillwise.sources.tables import read_field_map, table_path
+from tillwise.sources.tables import read_csv_by_name, read_field_map, table_path
 
 
 class Layout:
@@ -205,6 +212,22 @@ def write_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = Non
     return clean_stage(spark, data_dir, lay.root)
 
 
+def load_csv_extracts(spark: SparkSession, path: str, field_map: list[dict],
+                      output_dir: str | None = None) -> DataFrame:
+    """Clean all headed CSV extracts at ``path`` together and write the sales and the returns,
+    each in its own folder of the table ``lines`` inside ``output_dir``; both are returned as re-read.
+
+    Columns are matched by the names that ``field_map`` gives, whatever their order.
+    """
+    rows = extract_mapping(field_map, CURRENT)
+    raw = read_csv_by_name(spark, path, [r["source_name"] for r in rows],
+                           [r["source_name"] for r in rows if r["canonical_name"] in REQUIRED_COLUMNS])
+    typed = ingest.coerce_types(map_columns(raw, field_map, CURRENT), date_format_of(field_map, CURRENT))
+    root = output_dir.rstrip("/") if output_dir else work_path(spark, "csv_extracts", unique=True)
+    write_table(cleaning.clean_lines(typed), f"{root}/lines", partition_by=["kind"])
+    return spark.read.schema(STORED_LINES_SCHEMA).parquet(f"{root}/lines").select(*CLEAN_COLUMNS)
+
+
 def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Landed lines whose required fields are unreadable, with sorted reasons; written
     as the table ``quarantine`` inside ``output_dir`` (default a folder under the
@@ -335,8 +358,9 @@ def report_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = Non
                  comparison_days: int = periods.COMPARISON_DAYS, top_movers: int = periods.TOP_MOVERS,
                  call_limit: int = 5) -> DataFrame:
     """Period KPIs with distortion flags; writes the metric document (KPIs,
-    concentration, cancellation match, movers, current-period anomalies, top of
-    the call list) and a narrative-safe copy without withheld metrics."""
+    concentration, cancellation match, movers, current-period anomalies, trading
+    days, risk totals, top of the call list) and a narrative-safe copy without
+    the withheld metrics, which it names."""
     lay = _layout(spark, stage_dir, "pipeline")
     cleaned = cleaned_tables(spark, data_dir, lay.root)
     p = periods.period_bounds(cleaned, comparison_days)
@@ -356,30 +380,17 @@ def report_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = Non
         "cancellation_match": periods.cancellation_match(cleaned, p, conc),
         "product_movers": movers(cleaned, p, top_movers),
         "anomalies": anomalies,
+        "trading_days": periods.trading_days(cleaned, p),
+        "risk_totals": scoring.revenue_at_risk(scores),
         "call_list": segments.call_list(pool, call_limit),
     }
-    for name, df in doc.items():
-        write_json(df, lay.part("report", "metrics", name))
-    written = read_back_json(spark, lay.part("report", "metrics", "period_kpis"), report.schema)
-    withheld = flags.where(F.col("withheld")).select("metric")
-    hide_gaining = bool(flags.where(F.col("metric") == "top_products_gaining").first()["withheld"])
-    moved = read_back_json(spark, lay.part("report", "metrics", "product_movers"), doc["product_movers"].schema)
-    safe = {
-        "period_kpis": written.join(withheld, "metric", "left_anti"),
-        "product_movers": moved.where(F.col("list") != "gaining") if hide_gaining else moved,
-    }
-    for name in ("order_concentration", "cancellation_match", "anomalies", "call_list"):
-        safe[name] = read_back_json(spark, lay.part("report", "metrics", name), doc[name].schema)
-    for name, df in safe.items():
-        write_json(df, lay.part("report", "narrative", name))
+    withheld = [r["metric"] for r in flags.where("withheld").collect()]
+    write_document(spark, doc, withheld, lay.part("report"))
+    written = spark.read.schema(report.schema).json(lay.part("report", "metrics", "period_kpis"))
     return written.select("metric", "current_start", "current_end", "previous_start", "previous_end",
                           "current", "previous", "delta_pct", "delta_pp", "distorted", "withheld")
 
 
-def read_back_json(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).json(path)
-
-
 def full_run(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Every stage from the landed extract to the period report in one job.
 
