@@ -65,6 +65,12 @@ def segment_summary(spark: SparkSession, data_dir: str, snapshot_date=None, regi
     return segments.segment_summary(pool(spark, data_dir, snapshot_date, regions, segment_names))
 
 
+def segment_summary_filtered(spark: SparkSession, data_dir: str, regions=("United Kingdom", "Germany"),
+                             segment_names=("Champions", "Hibernating")) -> DataFrame:
+    """The latest cutoff's segments for chosen regions and segments, with a total of that choice."""
+    return segment_summary(spark, data_dir, regions=regions, segment_names=segment_names)
+
+
 def call_list(spark: SparkSession, data_dir: str, snapshot_date=None, regions=(), segment_names=(),
               limit: int | None = None, output_dir: str | None = None) -> DataFrame:
     """At-risk customers of a pool, most valuable first, also written as a headed CSV
