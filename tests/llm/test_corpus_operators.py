@@ -173,6 +173,29 @@ def test_neighbours_recall(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def _recall(spark, vectors: np.ndarray, every: int = 20) -> float:
+    """Part of the true 20 nearest that are found."""
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found: dict[int, set[int]] = {}
+    for r in neighbours.nearest_neighbours(rows, every).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q in range(0, len(vectors), every):
+        scores = vectors.astype(float) @ vectors[q].astype(float)
+        scores[q] = -np.inf
+        hits += len(found[q] & set(np.argsort(-scores)[:20].tolist()))
+    return hits / 20 / len(range(0, len(vectors), every))
+
+
+def test_neighbours_recall_needs_a_whole_search(spark, monkeypatch):
+    # Blocks so small, and steps so short, that graph and search must go on until they are finished.
+    for name, value in {"BLOCK": 40, "ORDERINGS": 2, "LOOKED_AT": 8, "ENTRIES": 1}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    vectors = np.random.default_rng(1).standard_normal((5000, 32)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert _recall(spark, vectors, 40) >= 0.95
+
+
 def test_held_out_languages_and_quality(spark, mid_dir):
     docs = spark.read.parquet(os.path.join(mid_dir, "documents.parquet"))
     found = language.language_report(docs).join(docs, "doc_id").where("held_out")

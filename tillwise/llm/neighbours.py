@@ -25,50 +25,72 @@ DEGREE = 30
 #: Orderings by random planes, and vectors compared at once in each.
 ORDERINGS = 8
 BLOCK = 4096
-ROUNDS = 2
+#: The graph is finished when a round changes no more than this part of all lists' places.
+SETTLED = 0.002
 #: Members introduced to each other at once; a node that many are near to has several such parties.
 PARTY = 128
-INTRODUCED = 6
-#: Steps of a search, and the nodes whose neighbours each step looks at.
-STEPS = 3
+INTRODUCED = 8
+#: Nodes whose neighbours each step of a search looks at, and those a search keeps until it has looked at all of them.
 LOOKED_AT = 60
 WIDTH = 100
 #: The longest vectors, where every search starts besides its own node: they have large products with many.
 ENTRIES = 64
 
-_NEAR = "array<struct<score:float,node:long>>"
+_LISTS = "node long, near array<long>, score array<float>, fresh array<boolean>"
+_FOUND = "node long, near array<long>, score array<float>"
 
 
 def _vectors(column: pa.Array, kind: type) -> np.ndarray:
     """Rows of equal length as a matrix."""
-    if kind is np.float16:
-        return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(len(column), -1).astype(np.float32)
+    if pa.types.is_binary(column.type):
+        return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1).astype(kind)
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(kind)
 
 
-def _nearest(ids: np.ndarray, vectors: np.ndarray, most: int) -> pa.Array:
-    """For each row, the ``most`` others with the largest products, as structs of score and node."""
-    scores = vectors @ vectors.T
-    np.fill_diagonal(scores, -np.inf)
-    most = min(most, len(ids) - 1)
-    best = np.argpartition(-scores, most - 1, axis=1)[:, :most] if most else np.empty((len(ids), 0), int)
-    # Rounded, as the same pair may be computed in another order elsewhere.
-    score = np.take_along_axis(scores, best, axis=1).round(5).ravel()
-    pairs = pa.StructArray.from_arrays([pa.array(score, pa.float32()), pa.array(ids[best].ravel())], ["score", "node"])
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * most), pairs)
+def _lists(node: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """Flat rows, those of a node together, as one row for each node with a list for each of ``columns``."""
+    cuts = np.flatnonzero(np.append(True, node[1:] != node[:-1])[:len(node)])
+    offsets = pa.array(np.append(cuts, len(node)).astype(np.int32))
+    return [pa.array(node[cuts]), *(pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns)]
+
+
+def _best(node: np.ndarray, near: np.ndarray, score: np.ndarray, fresh: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """The ``most`` nearest of each node, nearest first; of equal pairs, one that isn't fresh stays."""
+    order = np.lexsort([fresh, near, node])
+    node, near, score, fresh = node[order], near[order], score[order], fresh[order]
+    new = np.append(True, (node[1:] != node[:-1]) | (near[1:] != near[:-1]))[:len(node)]
+    node, near, score, fresh = node[new], near[new], score[new], fresh[new]
+    order = np.lexsort([near, -score, node])
+    node, near, score, fresh = node[order], near[order], score[order], fresh[order]
+    top = np.arange(len(node)) - np.searchsorted(node, node) < most
+    return node[top], near[top], score[top], fresh[top]
 
 
 def _merged(lists: DataFrame, most: int) -> DataFrame:
-    """The ``most`` nearest of each node's lists (node, near)."""
-    every = F.array_distinct(F.flatten(F.collect_list("near")))
-    return lists.groupBy("node").agg(F.slice(F.sort_array(every, asc=False), 1, most).alias("near"))
+    """The ``most`` nearest of each node's lists (node, near, score, known); what only unknown lists hold is fresh."""
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None  # the last node may go on in the next batch
+        for batch in batches:
+            size = np.diff(batch.column(1).offsets.to_numpy())
+            flat = (np.repeat(batch.column(0).to_numpy(), size), batch.column(1).flatten().to_numpy(),
+                    batch.column(2).flatten().to_numpy(), np.repeat(~batch.column(3).to_numpy(zero_copy_only=False), size))
+            best = _best(*(flat if kept is None else map(np.concatenate, zip(kept, flat))), most)
+            last = best[0] == best[0][-1:]
+            yield pa.RecordBatch.from_arrays(_lists(*(c[~last] for c in best)), ["node", "near", "score", "fresh"])
+            kept = [c[last] for c in best]
+        if kept is not None:
+            yield pa.RecordBatch.from_arrays(_lists(*kept), ["node", "near", "score", "fresh"])
+
+    return (lists.select("node", "near", "score", "known").repartition("node").sortWithinPartitions("node")
+            .mapInArrow(merge, _LISTS))
 
 
-def build_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS, seed: int = 3) -> DataFrame:
+def build_graph(nodes: DataFrame, degree: int = DEGREE, settled: float = SETTLED, seed: int = 3) -> DataFrame:
     """(node, near) for a stored table of distinct vectors (node, vector): its nearest nodes, nearest first."""
-    longest = nodes.select(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)), F.max(F.size("vector"))).first()
+    longest = nodes.select(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)), F.max(F.size("vector")),
+                           F.count("node")).first()
     if longest[0] is None:
-        return nodes.select("node", F.array().cast(_NEAR).alias("near"))
+        return nodes.select("node", F.array().cast("array<long>").alias("near"))
     planes = np.random.default_rng(seed).standard_normal((longest[1] + 1, ORDERINGS * 30)).astype(np.float32)
 
     def order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +99,7 @@ def build_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS, se
             # One more component makes all vectors equally long; then the largest product is the smallest angle.
             rest = np.sqrt(np.maximum(0, longest[0] - (raw.astype(float) ** 2).sum(axis=1)))
             full = (np.column_stack([raw, rest]) / np.sqrt(longest[0])).astype(np.float32)
-            codes = [v.tobytes() for v in full.astype(np.float16)]
+            codes = [v.tobytes() for v in full]
             sides = (full @ planes > 0).reshape(len(raw), ORDERINGS, 30) @ (1 << np.arange(30)[::-1])
             for n in range(ORDERINGS):
                 yield pa.RecordBatch.from_arrays(
@@ -86,34 +108,67 @@ def build_graph(nodes: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS, se
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _blocks(batches, BLOCK):
-            ids = batch.column(2).to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(2), _nearest(ids, _vectors(batch.column(3), np.float16), degree)], ["node", "near"])
+            ids, vectors = batch.column(2).to_numpy(), _vectors(batch.column(3), np.float32)
+            most = min(degree, len(ids) - 1)
+            if most:
+                scores = vectors @ vectors.T
+                np.fill_diagonal(scores, -np.inf)
+                best = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+                yield pa.RecordBatch.from_arrays(
+                    _lists(np.repeat(ids, most), ids[best].ravel(), np.take_along_axis(scores, best, axis=1).ravel()),
+                    ["node", "near", "score"])
 
     ordered = stored(nodes.select("node", "vector").mapInArrow(order, "ordering int, place long, node long, code binary"),
                      "orderings")
     codes = ordered.where("ordering = 0").select("node", "code")
     sorted_rows = ordered.repartitionByRange("ordering", "place", "node").sortWithinPartitions("ordering", "place", "node")
-    graph = stored(_merged(sorted_rows.mapInArrow(compare, f"node long, near {_NEAR}"), degree), "graph")
+    graph = stored(_merged(sorted_rows.mapInArrow(compare, _FOUND).withColumn("known", F.lit(False)), degree), "graph")
 
     def introduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             host, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            vectors = _vectors(batch.column(2), np.float16)
-            cuts = np.flatnonzero(np.append(True, host[1:] != host[:-1]))
-            parties = [slice(i, min(b, i + PARTY)) for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(host)])
-                       for i in range(a, b, PARTY)]
-            met = [pa.RecordBatch.from_arrays([pa.array(node[p]), _nearest(node[p], vectors[p], INTRODUCED)],
-                                              ["node", "near"]) for p in parties]
-            yield from pa.Table.from_batches(met).combine_chunks().to_batches()
-
-    for _ in range(rounds):
-        links = graph.select(F.col("node").alias("host"), F.explode("near.node").alias("node"))
-        guests = links.unionByName(links.select(F.col("node").alias("host"), F.col("host").alias("node"))).distinct()
-        parties = guests.join(codes, "node").select("host", "node", "code").repartition("host").sortWithinPartitions("host")
-        met = parties.mapInArrow(introduce, f"node long, near {_NEAR}")
-        graph = stored(_merged(graph.unionByName(met), degree), "graph")
-    return graph
+            fresh, floor = batch.column(2).to_numpy(zero_copy_only=False), batch.column(3).to_numpy()
+            vectors = _vectors(batch.column(4), np.float32)
+            place = np.arange(len(host)) - np.searchsorted(host, host)
+            starts = np.flatnonzero(place % PARTY == 0)
+            sizes = np.diff(np.append(starts, len(host)))
+            met = []
+            by_size = np.argsort(sizes, kind="stable")
+            for some in np.array_split(by_size, len(by_size) // 64 + 1):
+                if not len(some) or sizes[some].max() < 2:
+                    continue
+                seats = np.arange(sizes[some].max())
+                taken = seats < sizes[some][:, None]
+                guest = np.where(taken, starts[some][:, None] + seats, starts[some][:, None])
+                scores = vectors[guest] @ vectors[guest].transpose(0, 2, 1)
+                # Two who were both here before have met; others matter only if they are nearer than the last in the list.
+                useful = (fresh[guest][:, :, None] | fresh[guest][:, None, :]) & taken[:, :, None] & taken[:, None, :]
+                useful &= (scores > floor[guest][:, :, None]) & (node[guest][:, :, None] != node[guest][:, None, :])
+                scores[~useful] = -np.inf
+                most = min(INTRODUCED, len(seats) - 1)
+                best = np.argpartition(-scores, most - 1, axis=2)[:, :, :most]
+                score = np.take_along_axis(scores, best, axis=2)
+                party, seat, _ = hit = np.nonzero(score > -np.inf)
+                met.append((node[guest[party, seat]], node[guest[party, best[hit]]], score[hit]))
+            if met:
+                node, near, score = map(np.concatenate, zip(*met))
+                # A node that is in many lists is at many parties: only its best meetings go on.
+                found = _best(node, near, score, np.ones(len(node), bool), degree)
+                yield pa.RecordBatch.from_arrays(_lists(*found[:3]), ["node", "near", "score"])
+
+    while graph.select(F.sum(F.size(F.filter("fresh", lambda x: x)))).first()[0] > settled * degree * longest[2]:
+        links = graph.select(F.col("node").alias("host"), F.explode(F.arrays_zip("near", "fresh")).alias("x")).select(
+            "host", F.col("x.near").alias("node"), F.col("x.fresh").alias("fresh"))
+        back = links.select(F.col("node").alias("host"), F.col("host").alias("node"), "fresh")
+        guests = links.unionByName(back).groupBy("host", "node").agg(F.max("fresh").alias("fresh"))
+        active = guests.where("fresh").select("host").distinct()
+        floor = F.when(F.size("score") == degree, F.element_at("score", -1)).otherwise(F.lit(float("-inf"))).cast("float")
+        members = codes.join(graph.select("node", floor.alias("floor")), "node")
+        parties = (guests.join(active, "host", "left_semi").join(members, "node").select("host", "node", "fresh", "floor", "code")
+                   .repartition("host").sortWithinPartitions("host"))
+        met = parties.mapInArrow(introduce, _FOUND).withColumn("known", F.lit(False))
+        graph = stored(_merged(graph.withColumn("known", F.lit(True)).select(*met.columns).unionByName(met), degree), "graph")
+    return graph.select("node", "near")
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -131,10 +186,12 @@ def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
 
 
-def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, steps: int = STEPS) -> DataFrame:
-    """(query, near) for ``queries`` (query, node), which start at a node of the graph: the nearest nodes found.
+def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:
+    """(query, node, score) for ``queries`` (query, node), which start at a node of the graph: the nearest nodes found.
 
-    Scores are exact products in double precision; the query's own node is among the results.
+    A search ends when it has looked at the neighbours of all the nearest nodes it
+    knows.  Scores are exact products in double precision; the query's own node is
+    among the results.
     """
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,21 +201,22 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, steps: int =
     asked = stored(queries.join(nodes, "node").select("query", "node", F.col("vector").alias("asked")), "asked")
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
     entries = F.array(*[F.lit(r[0]) for r in nodes.orderBy(length.desc(), "node").limit(ENTRIES).select("node").collect()])
-    found = None
     fresh = asked.select("query", F.explode(F.array_union(F.array("node"), entries.cast("array<bigint>"))).alias("node"))
-    for step in range(steps + 1):
-        scored = (fresh.join(asked.select("query", "asked"), "query").join(nodes, "node")
-                  .select("query", "node", "asked", "vector").mapInArrow(score, "query long, node long, score double")
-                  .withColumn("step", F.lit(step)))
-        every = scored if found is None else found.unionByName(scored)
-        nearest = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-        found = stored(every.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= WIDTH).drop("place"),
-                       "found")
-        # Only what the last step found has neighbours that weren't looked at.
-        news = (found.where(F.col("step") == step).withColumn("place", F.row_number().over(nearest))
-                .where(F.col("place") <= LOOKED_AT))
-        fresh = (news.join(graph, "node").select("query", F.explode("near.node").alias("node")).distinct()
-                 .join(found, ["query", "node"], "left_anti"))
+    found = None
+    nearest = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    waiting = Window.partitionBy("query", "looked_at").orderBy(F.desc("score"), "node")
+    while found is None or not found.where("next").isEmpty():
+        if found is not None:
+            fresh = (found.where("next").join(graph, "node").select("query", F.explode("near").alias("node")).distinct()
+                     .join(found, ["query", "node"], "left_anti"))
+        every = (fresh.join(asked.select("query", "asked"), "query").join(nodes, "node")
+                 .select("query", "node", "asked", "vector").mapInArrow(score, "query long, node long, score double")
+                 .withColumn("looked_at", F.lit(False)))
+        if found is not None:
+            every = every.unionByName(found.select("query", "node", "score", (F.col("looked_at") | F.col("next")).alias("looked_at")))
+        kept = every.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= WIDTH).drop("place")
+        turn = ~F.col("looked_at") & (F.row_number().over(waiting) <= LOOKED_AT)
+        found = stored(kept.withColumn("next", turn), "found")
     return found.select("query", "node", "score")
 
 
