@@ -196,6 +196,15 @@ def test_neighbours_recall_needs_a_whole_search(spark, monkeypatch):
     assert _recall(spark, vectors, 40) >= 0.95
 
 
+def test_neighbours_recall_beside_very_long_vectors(spark, monkeypatch):
+    for name, value in {"BLOCK": 40, "ORDERINGS": 2, "LOOKED_AT": 8, "ENTRIES": 1}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    vectors = np.random.default_rng(1).standard_normal((5000, 32)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7:10] *= 1000
+    assert _recall(spark, vectors, 40) >= 0.9
+
+
 def test_held_out_languages_and_quality(spark, mid_dir):
     docs = spark.read.parquet(os.path.join(mid_dir, "documents.parquet"))
     found = language.language_report(docs).join(docs, "doc_id").where("held_out")
