@@ -73,7 +73,7 @@ def segment_summary_filtered(spark: SparkSession, data_dir: str, regions=("Unite
 
 def call_list(spark: SparkSession, data_dir: str, snapshot_date=None, regions=(), segment_names=(),
               limit: int | None = None, output_dir: str | None = None) -> DataFrame:
-    """At-risk customers of a pool, most valuable first, also written as a headed CSV
+    """At-risk customers of a pool, most valuable first, also written as headed CSV files
     (folder ``call_list`` inside ``output_dir``)."""
     calls = segments.call_list(pool(spark, data_dir, snapshot_date, regions, segment_names), limit)
     path = f"{output_dir.rstrip('/')}/call_list" if output_dir else work_path(spark, "call_list", unique=True)

@@ -36,8 +36,8 @@ def write_json(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a short list (such as a call list) as one headed CSV file, in row order."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """Write a sorted list (such as a call list) as headed CSV files; their names follow the row order."""
+    df.write.mode("overwrite").option("header", True).csv(path)
 
 
 def month_of(date_col: str = "date"):
