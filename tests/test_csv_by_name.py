@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from tillwise.plans.stages import load_csv_extracts
 from tillwise.sources.mapping import SchemaError
-from tillwise.sources.tables import read_transactions
+from tillwise.sources.tables import read_field_map, read_transactions
 
 
 def test_each_file_may_order_its_columns_differently(spark, tmp_path):
@@ -24,3 +25,17 @@ def test_absent_required_column_is_named_with_the_real_header(spark, tmp_path):
         read_transactions(spark, str(tmp_path), fmt="csv")
     assert error.value.missing == ["invoice_date", "quantity"]
     assert error.value.header == ["invoice", "price", "when"]
+
+
+def test_extracts_without_line_breaks_can_be_split(spark, small_dir, tmp_path):
+    # A made-up extract.
+    lines = "".join(f"{i},2024-01-02 10:00:00,2,1.50,17,51417,cup\n" for i in range(1, 300))
+    (tmp_path / "a.csv").write_text("invoice,invoice_date,quantity,price,customer_no,stock_code,description\n" + lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        loaded = load_csv_extracts(spark, str(tmp_path / "a.csv"), read_field_map(spark, small_dir),
+                                   str(tmp_path / "out"), multi_line=False)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert loaded.count() == 299

@@ -213,15 +213,17 @@ def write_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = Non
 
 
 def load_csv_extracts(spark: SparkSession, path: str, field_map: list[dict],
-                      output_dir: str | None = None) -> DataFrame:
+                      output_dir: str | None = None, multi_line: bool = True) -> DataFrame:
     """Clean all headed CSV extracts at ``path`` together and write the sales and the returns,
     each in its own folder of the table ``lines`` inside ``output_dir``; both are returned as re-read.
 
     Columns are matched by the names that ``field_map`` gives, whatever their order.
+    Set ``multi_line`` to False where no value holds a line break: large files are then split over many tasks.
     """
     rows = extract_mapping(field_map, CURRENT)
     raw = read_csv_by_name(spark, path, [r["source_name"] for r in rows],
-                           [r["source_name"] for r in rows if r["canonical_name"] in REQUIRED_COLUMNS])
+                           [r["source_name"] for r in rows if r["canonical_name"] in REQUIRED_COLUMNS],
+                           multi_line=multi_line)
     typed = ingest.coerce_types(map_columns(raw, field_map, CURRENT), date_format_of(field_map, CURRENT))
     root = output_dir.rstrip("/") if output_dir else work_path(spark, "csv_extracts", unique=True)
     write_table(cleaning.clean_lines(typed), f"{root}/lines", partition_by=["kind"])
