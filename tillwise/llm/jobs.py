@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.llm import language, lines, mixing, neighbours, packing, quality, secrets, sharding, simhash, tokens
+from tillwise.llm import language, lines, mixing, neighbours, packing, quality, secrets, sharding, simhash, tokens, topk
 from tillwise.sources.tables import read_table
 
 
@@ -60,6 +60,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"))
 
 
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors with the largest inner products with every fiftieth embedding."""
+    return topk.product_report(read_table(spark, data_dir, "embeddings"))
+
+
 def tokenizer(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
