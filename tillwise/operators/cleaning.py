@@ -8,6 +8,8 @@ one ``count()`` per rule.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,19 @@ RULES = [
     ("drop_missing_customer", "Drop sale lines without a known customer"),
 ]
 
+
+class OwnRule(NamedTuple):
+    """A caller's rule: a sale stays if ``condition``, in SQL over the columns of a cleaned sale, is true."""
+
+    name: str
+    description: str
+    condition: str
+
+
+#: An example of a caller's own rules.
+KNOWN_REGIONS_ONLY = (OwnRule("drop_unspecified_region", "Drop sale lines without a named region",
+                              "region <> 'Unspecified'"),)
+
 CLEAN_COLUMNS = CANONICAL_COLUMNS + ["kind", "line_revenue", "has_customer_id"]
 
 #: Stored layout of cleaned lines (partitioned by kind and month).
@@ -64,14 +79,26 @@ def line_revenue() -> Column:
     return (F.col("quantity") * F.col("unit_price")).cast("decimal(38,8)")
 
 
+def enabled_rules(drop_exact_duplicates: bool = True, drop_missing_customer: bool = False,
+                  extra_rules: tuple[OwnRule, ...] = ()) -> list[tuple[str, str]]:
+    """Names and descriptions of the rules that apply, in order; two rules of one name are an error."""
+    left_out = {"drop_exact_duplicates": not drop_exact_duplicates, "drop_missing_customer": not drop_missing_customer}
+    names = [name for name, _ in RULES] + [rule.name for rule in extra_rules]
+    if len(set(names)) < len(names):
+        raise ValueError(f"rule names must differ: {sorted(n for n in set(names) if names.count(n) > 1)}")
+    return [r for r in RULES if not left_out.get(r[0])] + [(r.name, r.description) for r in extra_rules]
+
+
 def tag_rules(lines: DataFrame, cancellation_prefix: str = CANCELLATION_PREFIX,
               product_code_pattern: str | None = PRODUCT_CODE_PATTERN,
-              min_unit_price: float = 0, drop_missing_customer: bool = False) -> DataFrame:
+              min_unit_price: float = 0, drop_missing_customer: bool = False,
+              extra_rules: tuple[OwnRule, ...] = ()) -> DataFrame:
     """Tag each line with ``failed_rule`` (first failing rule, null if kept as a sale)
     and ``kind`` ('sale', 'return' or null when dropped).
 
     A null in a tested column fails that test.  A null ``product_code_pattern``
-    skips the product rule (an extract without product codes).
+    skips the product rule (an extract without product codes).  ``extra_rules``
+    follow the standard ones and apply to sales only; a null condition drops the line.
     """
     ret = is_return(cancellation_prefix)
     product_ok = (F.coalesce(F.col("product_id").rlike(anchored(product_code_pattern)), F.lit(False))
@@ -84,9 +111,17 @@ def tag_rules(lines: DataFrame, cancellation_prefix: str = CANCELLATION_PREFIX,
               .when(~qty_ok, F.lit("drop_non_positive_quantity"))
               .when(~price_ok, F.lit("drop_non_positive_price"))
               .when(~cust_ok, F.lit("drop_missing_customer")))
+    columns = lines.columns
+    if extra_rules:
+        # Own rules see a cleaned sale, with the columns that cleaning adds.
+        lines = lines.withColumns({"kind": F.lit("sale"), "line_revenue": line_revenue(),
+                                   "has_customer_id": F.col("customer_id").isNotNull()})
+        for rule in extra_rules:
+            failed = failed.when(~F.coalesce(F.expr(rule.condition), F.lit(False)), F.lit(rule.name))
+    lines = lines.withColumn("failed_rule", failed)
     kind = (F.when(ret & product_ok, F.lit("return"))
-            .when(~ret & failed.isNull(), F.lit("sale")))
-    return lines.withColumns({"failed_rule": failed, "kind": kind})
+            .when(~ret & F.col("failed_rule").isNull(), F.lit("sale")))
+    return lines.select(*columns, "failed_rule", kind.alias("kind"))
 
 
 def finish_clean(tagged: DataFrame) -> DataFrame:
@@ -117,21 +152,20 @@ def clean_returns(lines: DataFrame, **rules) -> DataFrame:
 
 
 def cleaning_audit(typed: DataFrame, drop_exact_duplicates: bool = True,
-                   drop_missing_customer: bool = False, **rules) -> DataFrame:
+                   drop_missing_customer: bool = False, extra_rules: tuple[OwnRule, ...] = (), **rules) -> DataFrame:
     """Rows before and after each enabled rule, in application order.
 
     One aggregate over the tagged distinct lines yields every count; the steps
     are then laid out from that single row, so no per-rule job is run.
     """
     lines = deduplicate(typed) if drop_exact_duplicates else typed.withColumn("copies", F.lit(1))
-    tagged = tag_rules(lines, drop_missing_customer=drop_missing_customer, **rules)
-    enabled = [r for r in RULES
-               if (r[0] != "drop_exact_duplicates" or drop_exact_duplicates)
-               and (r[0] != "drop_missing_customer" or drop_missing_customer)]
+    tagged = tag_rules(lines, drop_missing_customer=drop_missing_customer, extra_rules=extra_rules, **rules)
+    enabled = enabled_rules(drop_exact_duplicates, drop_missing_customer, extra_rules)
     counts = tagged.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows_read"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        *[F.count_if(F.col("failed_rule") == name).alias(name) for name, _ in RULES[1:]])
+        *[F.count_if(F.col("failed_rule") == name).alias(name) for name, _ in enabled
+          if name != "drop_exact_duplicates"])
     steps = []
     before = F.col("rows_read")
     for i, (name, desc) in enumerate(enabled, start=1):
@@ -265,26 +299,18 @@ FROM r, s, x
 """
 
 
-def _audit_sql() -> str:
-    steps = [
-        ("drop_exact_duplicates", "(SELECT count(*) FROM invoice_lines)", "(SELECT count(*) FROM d)"),
-        ("split_cancellations", None, "(SELECT count(*) FROM k WHERE NOT is_return)"),
-        ("drop_non_product_lines", None, "(SELECT count(*) FROM k WHERE NOT is_return AND product_ok)"),
-        ("drop_non_positive_quantity", None,
-         "(SELECT count(*) FROM k WHERE NOT is_return AND product_ok AND coalesce(quantity > 0, false))"),
-        ("drop_non_positive_price", None,
-         "(SELECT count(*) FROM k WHERE NOT is_return AND product_ok AND coalesce(quantity > 0, false) "
-         "AND coalesce(unit_price > 0, false))"),
-    ]
-    rows = []
-    prev_after = None
-    for i, (name, before, after) in enumerate(steps, start=1):
-        b = before or prev_after
-        desc = dict(RULES)[name]
-        rows.append(f"SELECT {i} AS step, '{name}' AS rule, '{desc}' AS description, {b} AS rows_before, "
-                    f"{after} AS rows_after")
-        prev_after = after
-    union = "\nUNION ALL\n".join(rows)
+def _audit_sql(more: tuple[tuple[str, str, str], ...] = ()) -> str:
+    """The audit of the standard rules and ``more`` ones on sales, as (name, description, condition)."""
+    kept = ["NOT is_return", "product_ok", "quantity > 0", "unit_price > 0"]
+    names = ["split_cancellations", "drop_non_product_lines", "drop_non_positive_quantity", "drop_non_positive_price"]
+    steps = [("drop_exact_duplicates", RULES[0][1], "(SELECT count(*) FROM d)")]
+    for i, (name, desc, _) in enumerate([*((n, dict(RULES)[n], "") for n in names), *more], start=1):
+        passed = " AND ".join(f"coalesce({c}, false)" for c in [*kept, *(c for *_, c in more)][:i])
+        steps.append((name, desc, f"(SELECT count(*) FROM k WHERE {passed})"))
+    before = ["(SELECT count(*) FROM invoice_lines)", *(after for *_, after in steps)]
+    union = "\nUNION ALL\n".join(
+        f"SELECT {i} AS step, '{name}' AS rule, '{desc}' AS description, {b} AS rows_before, {after} AS rows_after"
+        for i, ((name, desc, after), b) in enumerate(zip(steps, before), start=1))
     return f"""
 WITH d AS ({DEDUPLICATED_LINES_SQL}),
 k AS (SELECT *, coalesce(starts_with(transaction_id, 'C'), false) AS is_return,
@@ -298,3 +324,5 @@ FROM s
 
 
 CLEANING_AUDIT_SQL = _audit_sql()
+CLEAN_WITH_OWN_RULES_SQL = _audit_sql((("drop_missing_customer", dict(RULES)["drop_missing_customer"], "customer_id IS NOT NULL"),
+                                       *KNOWN_REGIONS_ONLY))

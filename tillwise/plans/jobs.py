@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import cleaning, extracts, ingest, products, timeseries
+from tillwise.operators import cleaning, extracts, ingest, products, restatements, retention, timeseries
 from tillwise.plans.inputs import (
     CURRENT,
     LEGACY,
@@ -161,6 +161,16 @@ def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.approx_daily_customers(cleaned_lines(spark, data_dir))
 
 
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late lines changed each week's figures after the Monday report."""
+    return restatements.report_restatements(typed_lines(spark, data_dir, keep=("received_at",)))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first purchase, and what they buy in each later month."""
+    return retention.cohort_retention(cleaned_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- products
 
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.operators import churn
+from tillwise.operators import churn, drift
 from tillwise.plans.features import SnapshotPlan
 from tillwise.plans.inputs import cleaned_lines
 from tillwise.session import shared_dir, work_path
@@ -43,11 +44,24 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.model_features(plan.training_panel(), plan.scoring_frame())
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the customers to be scored differ from those the model is trained on, input by input."""
+    return drift.feature_drift(model_features(spark, data_dir))
+
+
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the classifier on the training cutoffs; churn probability of every row."""
     return ModelRun(cleaned_lines(spark, data_dir)).probabilities()
 
 
+def churn_model_rounds(spark: SparkSession, data_dir: str, rounds: int = churn.MAX_ITER) -> DataFrame:
+    """As ``churn_model``, with a chosen number of boosting rounds."""
+    churn.check_rounds(rounds)  # before any work
+    found = ModelRun(cleaned_lines(spark, data_dir), max_iter=rounds).probabilities()
+    return found.select("role", "snapshot_date", "customer_id", "churned", F.lit(rounds).cast("int").alias("rounds"),
+                        "churn_probability")
+
+
 def model_validation_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ranking quality of the fitted model on the train and validation panels,
     also written as the JSON metric document ``model_metrics`` inside ``output_dir``."""

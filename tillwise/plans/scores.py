@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import scoring, segments
+from tillwise.operators import retention, scoring, segments
+from tillwise.plans.inputs import cleaned_lines
 from tillwise.session import shared_dir, work_path
 from tillwise.sources.sinks import write_csv
 from tillwise.sources.tables import read_table
@@ -25,6 +26,11 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.revenue_at_risk(risk_scores(spark, data_dir))
 
 
+def risk_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers with and without a churn warning bought again, and for how much."""
+    return retention.risk_outcomes(risk_scores(spark, data_dir), cleaned_lines(spark, data_dir))
+
+
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, average precision and top-decile quality of stored scores per labelled cutoff."""
     s = scoring.distinct_scores(score_table(spark, data_dir)).where(F.col("churned").isNotNull())

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import cleaning, churn, ingest, periods, scoring, segments, timeseries
 from tillwise.operators import products
-from tillwise.operators.cleaning import CLEAN_COLUMNS, RULES, STORED_LINES_SCHEMA
+from tillwise.operators.cleaning import CLEAN_COLUMNS, STORED_LINES_SCHEMA
 from tillwise.plans.features import SnapshotPlan, seasonality
 from tillwise.plans.inputs import CURRENT, raw_lines
 from tillwise.plans.report import movers, write_document
@@ -41,6 +41,10 @@ from tillwise.sources.sinks import month_of, read_back, write_json, write_table
 from tillwise.sources.tables import read_csv_by_name, read_field_map, table_path
 
 
+AUDIT_SCHEMA = ("step int, rule string, description string, rows_before bigint, rows_after bigint, "
+                "rows_dropped bigint, pct_dropped double")
+
+
 class Layout:
     """Paths of one pipeline run."""
 
@@ -98,45 +102,49 @@ def _parse(spark: SparkSession, data_dir: str):
     mapped = map_columns(raw, field_map, CURRENT)            # header checked, no rows read
     mapped_cols, missing_cols = mapped_and_missing(raw.columns, field_map, CURRENT)
     typed = ingest.coerce_types(mapped, date_format_of(field_map, CURRENT))
-    return raw, typed, mapped_cols, missing_cols
+    return typed, mapped_cols, missing_cols
 
 
 def clean_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = None,
                 cancellation_prefix: str = cleaning.CANCELLATION_PREFIX,
                 product_code_pattern: str | None = cleaning.PRODUCT_CODE_PATTERN,
                 min_unit_price: float = 0, drop_missing_customer: bool = False,
-                drop_exact_duplicates: bool = True) -> DataFrame:
+                drop_exact_duplicates: bool = True,
+                extra_rules: tuple[cleaning.OwnRule, ...] = ()) -> DataFrame:
     """Map, parse, deduplicate, split and filter the landed lines; write the
     cleaned sales and returns and the quality report; return the written rows.
 
-    The judged lines are stored once; the counts of the quality report and the
-    cleaned tables all come from there, so they agree even if tasks are rerun.
+    The extract is parsed once.  Its distinct lines, judged and with their number
+    of copies, are stored in the shared work folder; the profile, the counts and
+    the cleaned tables all come from there, so they agree even if tasks are rerun.
     """
     lay = _layout(spark, stage_dir, "clean_stage")
+    enabled = cleaning.enabled_rules(drop_exact_duplicates, drop_missing_customer, extra_rules)
     state = _input_state(spark, data_dir)
-    raw, typed, mapped_cols, missing_cols = _parse(spark, data_dir)
-    prof = typed.agg(
-        F.count(F.lit(1)).alias("rows_read"), F.min("date").alias("date_min"),
-        F.max("date").alias("date_max"), F.count_if(F.col("date").isNull()).alias("unparsed_dates"),
-        F.count_if(cleaning.is_return(cancellation_prefix)).alias("cancellation_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in CANONICAL_COLUMNS]).first()
-    lines = cleaning.deduplicate(typed) if drop_exact_duplicates else typed.withColumn("copies", F.lit(1))
+    typed, mapped_cols, missing_cols = _parse(spark, data_dir)
+    lines = cleaning.deduplicate(typed) if drop_exact_duplicates else typed.withColumn("copies", F.lit(1).cast("bigint"))
     tagged = cleaning.tag_rules(lines, cancellation_prefix=cancellation_prefix,
-                                product_code_pattern=product_code_pattern,
-                                min_unit_price=min_unit_price, drop_missing_customer=drop_missing_customer)
-    judged = lay.part("judged_lines")
+                                product_code_pattern=product_code_pattern, min_unit_price=min_unit_price,
+                                drop_missing_customer=drop_missing_customer, extra_rules=extra_rules)
+    judged = work_path(spark, "judged_lines", unique=True)
     write_table(tagged, judged)
     tagged = spark.read.schema(tagged.schema).parquet(judged)
-    rules = tagged.agg(
+
+    def rows_with(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
+
+    counts = tagged.agg(
+        rows_with(F.lit(True)).alias("rows_read"), F.min("date").alias("date_min"), F.max("date").alias("date_max"),
+        rows_with(cleaning.is_return(cancellation_prefix)).alias("cancellation_rows"),
+        *[rows_with(F.col(c).isNull()).alias(f"null_{c}") for c in CANONICAL_COLUMNS],
         F.count(F.lit(1)).alias("distinct_rows"),
-        *[F.count_if(F.col("failed_rule") == name).alias(name) for name, _ in RULES[1:]],
+        *[F.count_if(F.col("failed_rule") == name).alias(name) for name, _ in enabled if name != "drop_exact_duplicates"],
         F.count_if((F.col("failed_rule") == "split_cancellations") & F.col("kind").isNull())
         .alias("returns_dropped")).first()
     kept = cleaning.finish_clean(tagged).withColumn("month", month_of())
     write_table(kept, lay.lines, partition_by=["kind", "month"])
     written = _stored_lines(spark, lay)
-    _write_quality_report(spark, lay, written, prof, rules, mapped_cols, missing_cols,
-                          drop_exact_duplicates, drop_missing_customer)
+    _write_quality_report(spark, lay, written, counts, enabled, mapped_cols, missing_cols)
     _finish(spark, lay, "clean", state)
     return written
 
@@ -146,28 +154,20 @@ def _stored_lines(spark: SparkSession, lay: Layout) -> DataFrame:
     return spark.read.schema(STORED_LINES_SCHEMA).parquet(lay.lines).select(*CLEAN_COLUMNS)
 
 
-def _write_quality_report(spark, lay, written, prof, rules, mapped_cols, missing_cols,
-                          drop_exact_duplicates, drop_missing_customer):
-    rows_read = prof["rows_read"]
+def _write_quality_report(spark, lay, written, counts, enabled, mapped_cols, missing_cols):
+    rows_read = counts["rows_read"]
     profile = spark.createDataFrame(
-        [(rows_read, prof["date_min"], prof["date_max"], prof["unparsed_dates"], mapped_cols, missing_cols,
-          prof["cancellation_rows"])],
+        [(rows_read, counts["date_min"], counts["date_max"], counts["null_date"], mapped_cols, missing_cols,
+          counts["cancellation_rows"])],
         "rows_read bigint, date_min timestamp_ntz, date_max timestamp_ntz, unparsed_dates bigint, "
         "mapped_columns array<string>, missing_columns array<string>, cancellation_rows bigint")
     steps, before = [], rows_read
-    i = 0
-    for name, desc in RULES:
-        if name == "drop_exact_duplicates" and not drop_exact_duplicates:
-            continue
-        if name == "drop_missing_customer" and not drop_missing_customer:
-            continue
-        i += 1
-        after = rules["distinct_rows"] if name == "drop_exact_duplicates" else before - rules[name]
+    for i, (name, desc) in enumerate(enabled, start=1):
+        after = counts["distinct_rows"] if name == "drop_exact_duplicates" else before - counts[name]
         dropped = before - after
         steps.append((i, name, desc, before, after, dropped, 100.0 * dropped / before if before else 0.0))
         before = after
-    audit = spark.createDataFrame(steps, "step int, rule string, description string, rows_before bigint, "
-                                         "rows_after bigint, rows_dropped bigint, pct_dropped double")
+    audit = spark.createDataFrame(steps, AUDIT_SCHEMA)
     sale = F.col("kind") == "sale"
     kpis = written.agg(
         F.count_if(sale).alias("sales_rows"), F.count_if(~sale).alias("returns_rows"),
@@ -179,7 +179,7 @@ def _write_quality_report(spark, lay, written, prof, rules, mapped_cols, missing
         F.count_if(sale & F.col("has_customer_id")).alias("_with"))
     kpis = kpis.select(
         F.lit(rows_read).cast("bigint").alias("rows_read"), "sales_rows", "returns_rows",
-        F.lit(rules["returns_dropped"]).cast("bigint").alias("returns_dropped"),
+        F.lit(counts["returns_dropped"]).cast("bigint").alias("returns_dropped"),
         F.try_divide(100.0 * F.col("sales_rows"), F.lit(float(rows_read))).alias("retention_pct"),
         "gross_revenue", "returns_value",
         (F.col("gross_revenue") + F.col("returns_value")).cast("decimal(38,8)").alias("net_revenue"),
@@ -188,7 +188,7 @@ def _write_quality_report(spark, lay, written, prof, rules, mapped_cols, missing
         "orders", "customers", "products",
         F.try_divide(100.0 * F.col("_with"), F.col("sales_rows").cast("double")).alias("pct_with_customer"))
     raw_rates = spark.createDataFrame(
-        [("raw", c, (prof[f"null_{c}"] / rows_read) if rows_read else None) for c in CANONICAL_COLUMNS],
+        [("raw", c, (counts[f"null_{c}"] / rows_read) if rows_read else None) for c in CANONICAL_COLUMNS],
         "stage string, column_name string, null_rate double")
     clean_rates = ingest.null_rate_rows(written.where(sale), "clean",
                                         CANONICAL_COLUMNS + ["line_revenue", "has_customer_id"])
@@ -206,6 +206,16 @@ def cleaned_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = N
     return _stored_lines(spark, lay)
 
 
+def clean_with_own_rules(spark: SparkSession, data_dir: str, stage_dir: str | None = None,
+                         extra_rules: tuple[cleaning.OwnRule, ...] = cleaning.KNOWN_REGIONS_ONLY,
+                         drop_missing_customer: bool = True, **rules) -> DataFrame:
+    """Clean the extract with a client's own rules after the standard ones; write the sales that
+    all rules keep and the returns; return the rows before and after each rule."""
+    lay = _layout(spark, stage_dir, "clean_with_own_rules")
+    clean_stage(spark, data_dir, lay.root, extra_rules=extra_rules, drop_missing_customer=drop_missing_customer, **rules)
+    return spark.read.schema(AUDIT_SCHEMA).json(lay.part("quality_report", "cleaning_audit"))
+
+
 def write_tables(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Write cleaned sales and returns (overwriting) and return both as re-read."""
     lay = _layout(spark, stage_dir, "write_tables")
