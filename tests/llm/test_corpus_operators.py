@@ -124,12 +124,33 @@ def test_edit_distance_and_repeated_lines(spark, documents, monkeypatch):
                 assert all(lines.within_edits(line, s, 2) == (distance(line, s) <= 2) for s in seen[:5])
                 want[-1] += [n] if near and min(near) <= 2 else []
                 seen.append(line)
-    for together in (16, 2):
+    for together in (2048, 16, 2):
         monkeypatch.setattr(lines, "MOST_TOGETHER", together)
         found = lines.repeated_lines(documents([(i, t, None, None) for i, t in enumerate(texts)]))
         assert [r.repeated for r in found.orderBy("doc_id").collect()] == want
 
 
+def test_character_counts_rule_out_no_near_line():
+    pick = random.Random(5)
+    base = ["".join(pick.choice("abcde é") for _ in range(300)) for _ in range(3)]
+    texts = list(dict.fromkeys((lambda s, i: s[:i] + pick.choice(["", "x", "yz"]) + s[i + pick.randint(0, 2):])(
+        pick.choice(base), pick.randrange(300)) for _ in range(700)))
+    want = [any(lines.within_edits(t, s, 2) for s in texts[:i]) for i, t in enumerate(texts)]
+    assert lines.near_an_earlier(texts, 2).tolist() == want and 0 < sum(want) < len(want)
+
+
+def test_many_lines_of_one_form(spark, documents, monkeypatch):
+    # Made-up lines that share all but a number; one in ten is an earlier one with a digit changed.
+    monkeypatch.setattr(lines, "MOST_TOGETHER", 64)
+    pick = random.Random(6)
+    numbers = [f"{pick.randrange(10 ** 14):014}" for _ in range(4000)]
+    for i in range(10, 4000, 10):
+        numbers[i] = numbers[i - 9][:5] + "x" + numbers[i - 9][6:]
+    docs = documents([(i, "=" * 80 + n, None, None) for i, n in enumerate(numbers)])
+    found = {r.doc_id for r in lines.repeated_lines(docs).collect() if r.repeated}
+    assert found == set(np.flatnonzero(lines.near_an_earlier(["=" * 20 + n for n in numbers], 2)).tolist()) >= set(range(10, 4000, 10))
+
+
 def test_mix_meets_targets(spark, documents):
     docs = documents([(i, "w " * (1 + i % 5), None, "abc"[min(2, i % 10)]) for i in range(2000)] + [(-1, None, None, None)])
     rows = mixing.mix_report(docs).collect()

@@ -3,9 +3,9 @@
 Two lines within k edits of each other agree in at least one of k + 1 segments of
 the shorter, up to a small shift.  So each line is indexed under its segments and
 its length, and looks up the substrings that a longer line could share with them.
-Lines that meet under a key are compared with a banded bit-parallel edit
-distance.  Where too many meet under one key, the part they share is cut out and
-the rest is split again.
+Lines that meet under a key and have nearly the same characters are compared with a
+banded bit-parallel edit distance.  Where too many meet under one key, all that they
+share is cut out and the rest is split again.
 
 A line is repeated if a line before it, by document id and place, is near
 enough, whether or not that one is repeated itself.
@@ -28,10 +28,9 @@ MOST_EDITS = 2
 #: Shorter lines repeat only if they are equal: in "Page 7", a few edits are all there is.
 LEAST_CHARACTERS = 20
 #: Lines that are compared under one key; more are split further.
-MOST_TOGETHER = 16
-#: Lines still together after so many further splits are mostly near one another.  They are compared with those
-#: before them until one is near, which is soon found.
-MOST_SPLITS = 2
+MOST_TOGETHER = 2048
+#: Kinds of characters that are counted to rule out pairs; from so many lines on it pays.
+KINDS, LEAST_COUNTED = 24, 24
 
 _ROW = "line long, indexed boolean"
 
@@ -165,17 +164,51 @@ def _meetings(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return ordered.mapInArrow(meet, schema)
 
 
+def _character_counts(texts: list[str]) -> np.ndarray:
+    """How often each text has each of ``KINDS`` kinds of characters, modulo 256, as (kind, text)."""
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    row = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts)))
+    return np.bincount(codes % KINDS * len(texts) + row, minlength=KINDS * len(texts)).reshape(KINDS, -1).astype(np.uint8)
+
+
+def near_an_earlier(texts: list[str], edits: int) -> np.ndarray:
+    """Which ``texts`` are within ``edits`` of one before them."""
+    near = np.zeros(len(texts), bool)
+    if len(texts) < LEAST_COUNTED:
+        for i, text in enumerate(texts):
+            near[i] = any(within_edits(text, other, edits) for other in texts[:i])
+        return near
+    counts = _character_counts(texts)
+    for first in range(0, len(texts), 256):
+        looking = np.arange(first, min(len(texts), first + 256))
+        for start in range(0, first + len(looking), 2048):
+            stop = min(start + 2048, int(looking[-1]) + 1 if len(looking) else start)
+            # An edit changes one count by one, or two.  Sums are modulo 256 too, so a pair may stay that needn't.
+            apart = np.zeros((len(looking), max(0, stop - start)), np.uint8)
+            for kind in counts:
+                gap = kind[looking, None] - kind[None, start:stop]
+                apart += np.minimum(gap, -gap)
+            for row, other in _by_row(*np.nonzero(apart <= 2 * edits)):
+                i = int(looking[row])
+                near[i] = any(within_edits(texts[i], texts[start + j], edits) for j in other.tolist() if start + j < i)
+            looking = looking[~near[looking]]
+    return near
+
+
+def _by_row(rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The columns of each row, for ascending ``rows``."""
+    kinds, first = np.unique(rows, return_index=True)
+    return zip(kinds.tolist(), np.split(columns, first[1:])) if len(kinds) else iter(())
+
+
 def _near_lines(texts: DataFrame, edits: int) -> DataFrame:
     """``line`` of those in ``texts`` (key, line, first, text) that are near an earlier one under the same key."""
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         found: list[int] = []
         for _, rows in groupby(members, key=lambda row: row[0]):
-            earlier: list[str] = []
-            for _, line, text in rows:
-                if any(within_edits(text, other, edits) for other in earlier):
-                    found.append(line)
-                earlier.append(text)
+            _, lines, some = zip(*rows)
+            found += [lines[i] for i in np.flatnonzero(near_an_earlier(some, edits)).tolist()]
             if len(found) > 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["line"])
                 found = []
@@ -185,9 +218,14 @@ def _near_lines(texts: DataFrame, edits: int) -> DataFrame:
             .mapInArrow(compare, "line long"))
 
 
-def _split_further(rows: DataFrame, edits: int) -> DataFrame:
-    """New keys for crowded ``rows`` (key, line, rest): those of the rest without the part that the old key stands for."""
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without_shared(rows: DataFrame, edits: int) -> DataFrame:
+    """(base, line, rest) of crowded ``rows`` (key, line, base, rest), without what all under a key share.
+
+    That is the part which the key stands for, and how all the rests then begin and
+    end.  Neither changes the distance of two lines that have their edits elsewhere.
+    Of groups that come out alike, one is kept.
+    """
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in chunks(batch, "rest"):
                 codes, at = _codes(data, offsets)
@@ -199,15 +237,43 @@ def _split_further(rows: DataFrame, edits: int) -> DataFrame:
                 whole = data.tobytes().decode()
                 rests = [whole[a:b] + whole[c:d] for a, b, c, d in
                          zip(at[row].tolist(), begin.tolist(), stop.tolist(), at[row + 1].tolist())]
-                codes = np.frombuffer("".join(rests).encode("utf-32-le"), np.uint32)
-                ends = np.cumsum(np.fromiter(map(len, rests), np.int64, len(rests)))
-                again, key, indexed, *_ = segment_keys(codes, np.append(0, ends[:-1])[:len(ends)], ends, edits)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(mixed(key + old[row][again]).view(np.int64)), part.column(1).take(pa.array(row[again])),
-                     pa.array(indexed), pa.array(old[row][again].view(np.int64)), pa.array(rests, pa.string()).take(pa.array(again))],
+                    [pa.array(old[row].view(np.int64)), part.column(1).take(pa.array(row)), pa.array(rests, pa.string())],
+                    ["base", "line", "rest"])
+
+    def ends(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            base, low, high, back, front, shortest = (c.to_pylist() for c in batch.columns)
+            before = [_shared(a, b) for a, b in zip(low, high)]
+            after = [min(_shared(a, b), n - m) for a, b, n, m in zip(back, front, shortest, before)]
+            yield pa.RecordBatch.from_arrays([pa.array(base, pa.int64()), pa.array(before, pa.int32()), pa.array(after, pa.int32())],
+                                             ["base", "before", "after"])
+
+    rests = stored(rows.select("key", "line", "base", "rest").mapInArrow(cut, "base long, line long, rest string").distinct(), "rests")
+    back = F.reverse("rest")
+    # Texts between the first and the last in order begin as both do.
+    shared = rests.groupBy("base").agg(F.min("rest"), F.max("rest"), F.min(back), F.max(back), F.min(F.length("rest"))
+                                       ).mapInArrow(ends, "base long, before int, after int")
+    left = F.substring("rest", F.col("before") + 1, F.length("rest") - F.col("before") - F.col("after"))
+    rests = stored(rests.join(shared, "base").select("base", "line", left.alias("rest")).distinct(), "rests")
+    alike = rests.groupBy("base").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("line", "rest")).alias("all"))
+    return rests.join(alike.groupBy("n", "all").agg(F.min("base").alias("base")).select("base"), "base", "left_semi")
+
+
+def _split_further(rests: DataFrame, edits: int) -> DataFrame:
+    """New keys for ``rests`` (base, line, rest), each within its base."""
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, offsets in chunks(batch, "rest"):
+                codes, at = _codes(data, offsets)
+                row, key, indexed, *_ = segment_keys(codes, at[:-1], at[1:], edits)
+                base = part.column(0).to_numpy().view(np.uint64)[row]
+                rows = part.take(pa.array(row))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(mixed(key + base).view(np.int64)), rows.column(1), pa.array(indexed), rows.column(0), rows.column(2)],
                     ["key", "line", "indexed", "base", "rest"])
 
-    return rows.select("key", "line", "base", "rest").mapInArrow(split, f"key long, {_ROW}, base long, rest string")
+    return rests.select("base", "line", "rest").mapInArrow(split, f"key long, {_ROW}, base long, rest string")
 
 
 def repeated_lines(docs: DataFrame, edits: int = MOST_EDITS, least: int = LEAST_CHARACTERS) -> DataFrame:
@@ -267,12 +333,10 @@ def repeated_lines(docs: DataFrame, edits: int = MOST_EDITS, least: int = LEAST_
     near = stored(_near_lines(met.where("not crowded").join(texts, "line"), edits), "near_lines")
     crowded = met.where("crowded").join(texts, "line").select(
         "key", "line", F.lit(0).cast("long").alias("base"), F.col("text").alias("rest"))
-    for times in range(1, MOST_SPLITS + 1):
-        if crowded.isEmpty():
-            break
-        met = stored(_meetings(_split_further(crowded, edits), ("base", "rest")), "meetings")
+    while not crowded.isEmpty():  # every round leaves shorter rests
+        met = stored(_meetings(_split_further(_without_shared(crowded, edits), edits), ("base", "rest")), "meetings")
         # A rest can only be split if each segment keeps a character; those just above are needed on both sides.
-        compared = met if times == MOST_SPLITS else met.where(~F.col("crowded") | (F.length("rest") <= 3 * edits))
+        compared = met.where(~F.col("crowded") | (F.length("rest") <= 3 * edits))
         near = near.unionByName(stored(_near_lines(
             compared.select("key", "line").distinct().join(texts, "line"), edits), "near_lines"))
         crowded = met.where(F.col("crowded") & (F.length("rest") > 2 * edits)).select("key", "line", "base", "rest").distinct()
