@@ -235,6 +235,26 @@ def test_held_out_languages_and_quality(spark, mid_dir):
     assert judged.where("kept = (quality = 1)").count() >= 0.93 * judged.count()
 
 
+def test_texts_without_letters_have_no_language(spark, documents):
+    words = {"en": "the house and the river with a garden", "de": "das Haus und der Fluss mit einem Garten"}
+    rows = [(2 * i + n, f"{words[lang]} {i}", lang, None) for i in range(60) for n, lang in enumerate(words)]
+    rows += [(900 + i, text, "de", None) for i, text in enumerate([None, "", " \n", "123 456", "!? --", "٣٤"])]
+    found = {r.doc_id: r for r in language.language_report(documents(rows)).collect()}
+    assert all((r.lang_pred, r.score, r.rejected) == ("und", 0, True) for i, r in found.items() if i >= 900)
+    assert {r.lang_pred for i, r in found.items() if i < 900} == {"en", "de"}
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_markers_in_texts_are_encoded_as_the_tokenizer_does(name):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = ["a <|endoftext|>  b", "<|endoftext|>", "end.<|endoftext|>, x<|startoftext|>\n<|endoftext", "plain  text.  "]
+    batch = tokens.pa.RecordBatch.from_pydict({"text": texts})
+    (_, ids, begins), = tokens.encoded([batch], path, 7)
+    for text, a, b in zip(texts, begins, begins[1:]):
+        assert ids[a:b].tolist() == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 7]
+
+
 def test_empty_table(spark, documents):
     none = documents([])
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

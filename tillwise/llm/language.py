@@ -88,10 +88,10 @@ def _clustered(vectors: np.ndarray, k: int, rounds: int = 15) -> tuple[np.ndarra
 
 
 def fit(labelled: DataFrame, clustered_texts: int = CLUSTERED_TEXTS, clusters: int = CLUSTERS) -> LanguageModel:
-    """Learn from ``labelled`` (doc_id, text, lang); rows without text or language are left out.
+    """Learn from ``labelled`` (text, lang); rows without text or language are left out.
 
     Document frequencies come from all rows.  About ``clustered_texts`` texts of
-    each language, chosen by a hash of the row, are clustered in one task for
+    each language, chosen by a hash of the text, are clustered in one task for
     each language.
     """
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,15 +112,15 @@ def fit(labelled: DataFrame, clustered_texts: int = CLUSTERED_TEXTS, clusters: i
     weights = np.log((1 + held[-1]) / (1 + held[:-1])).astype(np.float32) + np.float32(0.1)
 
     def cluster(texts: pd.DataFrame) -> pd.DataFrame:
-        batch = pa.RecordBatch.from_pandas(texts.sort_values(["doc_id", "text"])[["text"]], preserve_index=False)
+        batch = pa.RecordBatch.from_pandas(texts.sort_values("text")[["text"]], preserve_index=False)
         vectors = _normal(np.concatenate([_counts(d, o) for _, d, o in chunks(batch)]) * weights)
         centroids, least = _clustered(vectors[vectors.any(axis=1)], clusters) if vectors.any() else (vectors[:0], [])
         return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": list(centroids), "least": least})
 
     # One row for each language, of which there are few.
     share = known.groupBy("lang").agg((F.lit(clustered_texts) / F.count(F.lit(1))).alias("share"))
-    point = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.join(F.broadcast(share), "lang").where(point < F.col("share")).select("doc_id", "lang", "text")
+    point = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    sample = known.join(F.broadcast(share), "lang").where(point < F.col("share")).select("lang", "text")
     found = sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid array<float>, least double").collect()
     found.sort(key=lambda r: (r["lang"], r["centroid"]))
     return LanguageModel(np.array([r["lang"] for r in found], object),
@@ -133,7 +133,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets 'und', score 0 and is rejected.
     One that is too far from all centroids is rejected, but keeps the nearest
-    language and its score.
+    language and its score.  Whole texts count, however long; repeated rows each get
+    the same result; an empty table stays empty.  ``docs`` must not have columns of
+    the new names.
     """
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,9 +144,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 cosines = vectors @ model.centroids.T
                 best = cosines.argmax(axis=1)
                 score = cosines[np.arange(len(best)), best].clip(0, 1).astype(float)
+                far = _closeness(vectors, cosines, model.centroids, best) < model.floors[best]
+                none = rows.columns[-1].is_null().to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns[:-1], pa.array(model.languages[best], pa.string()), pa.array(score),
-                     pa.array(_closeness(vectors, cosines, model.centroids, best) < model.floors[best])], [*names, "lang_pred", "score", "rejected"])
+                    [*rows.columns[:-1], pa.array(np.where(none, "und", model.languages[best]), pa.string()),
+                     pa.array(np.where(none, 0.0, score)), pa.array(none | far)], [*names, "lang_pred", "score", "rejected"])
 
     names = docs.columns
     letters = docs.withColumn("_letters", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))

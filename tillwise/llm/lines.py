@@ -355,12 +355,14 @@ def repeated_lines(docs: DataFrame, edits: int = MOST_EDITS, least: int = LEAST_
 def without_repeated_lines(docs: DataFrame, edits: int = MOST_EDITS, least: int = LEAST_CHARACTERS) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``; every row stays, if need be with an empty text."""
     found = repeated_lines(docs, edits, least).where(F.size("repeated") > 0).select("text_key", "repeated").distinct()
-    lines = F.split("text", "\n", -1)
+    lines = F.split("row.text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeated"))
-    text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(
+    text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.element_at(lines, i + 1)), "\n"))
-    return (docs.withColumn("text_key", F.xxhash64("doc_id", "text")).join(found, "text_key", "left")
-            .withColumn("text", text).select(docs.columns))
+    # As one column, the rows keep their own names apart from those used here.
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("text_key"), F.struct("*").alias("row"))
+    return (rows.join(found, "text_key", "left").select("row", text.alias("kept_text"))
+            .select(*[F.col("kept_text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns]))
 
 
 def line_report(docs: DataFrame) -> DataFrame:

@@ -97,9 +97,10 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_time
 def take_mix(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` that ``mix_sources`` takes, each as often as it is taken."""
     mix, _ = mix_sources(docs, **settings)
-    taken = mix.select(F.col("doc_id").alias("id"), F.col("shuffle").alias("key"), F.col("source").alias("from"))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (_shuffled(settings.get("seed", SEED)) == F.col("key"))
-    return docs.join(taken, same & F.col("source").eqNullSafe(F.col("from"))).select(docs.columns)
+    # As one column, the rows keep their own names apart from the mix's.
+    rows = docs.select(_shuffled(settings.get("seed", SEED)).alias("key"), F.struct("*").alias("row"))
+    same = (rows["key"] == mix["shuffle"]) & F.col("row.doc_id").eqNullSafe(mix["doc_id"]) & F.col("row.source").eqNullSafe(mix["source"])
+    return rows.join(mix, same).select("row.*")
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
