@@ -19,19 +19,24 @@ from tillwise.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or in none of the languages that the table labels."""
-    found = language.identify(docs, language.fit(docs))
-    return found.where("not rejected").select(docs.columns)
+    model = language.fit(docs)
+    # As one column, the rows keep their own names apart from those of the result.
+    rows = docs.select("text", F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("row"))
+    kept = language.identify(rows, model).where("not rejected")
+    return kept.select(*[F.col("text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take lines out of each text that repeat an earlier line of the corpus; all documents stay."""
-    return lines.without_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    kept = lines.without_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    return kept.select(*[f"`{c}`" for c in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     kept = simhash.near_duplicates(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(kept, F.col("row.doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select("row.*")
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
