@@ -277,7 +277,7 @@ def check_rows(rows: DataFrame, found: dict[str, str], recorded: tuple[str, ...]
     ways = _ways(top, top.rounds, start).select("place", "way").join(ordered, "place")
     ways = _ways(groups, groups.rounds[1:], ways.select("tree", F.lit(0).cast("long").alias("place"), "way"))
     pages = (groups.rounds[0].drop("digest").join(ways, ["tree", "place"])
-             .join(groups.roots.withColumnRenamed("digest", "subroot"), "tree").crossJoin(root))  # one root
+             .join(groups.roots.withColumnRenamed("digest", "subroot"), "tree").crossJoin(F.broadcast(root)))  # one row
 
     def fold(changed: pa.Table, page: pa.Table) -> pa.Table:
         row = page.to_pylist()[0]
