@@ -114,7 +114,7 @@ def test_label_window_must_be_complete(typed):
     _, cleaned = _snapshot(typed, dt.datetime(2020, 4, 1))
     _, last = snapshots.sale_bounds(cleaned)
     snapshots.check_label_windows([dt.datetime(2020, 4, 1)], last)
-    with pytest.raises(ValueError, match="incomplete label window"):
+    with pytest.raises(ValueError, match="no labels for"):
         snapshots.check_label_windows([dt.datetime(2020, 4, 2)], last)
 
 

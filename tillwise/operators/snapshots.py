@@ -1,11 +1,11 @@
 """Point-in-time customer snapshots for churn modelling.
 
-All cutoffs are computed in one plan.  Sales are first reduced to one row per
-(customer, order, timestamp); each such row is then paired with the cutoffs it
-precedes by exploding a literal array of the (at most a dozen) cutoff dates,
-so no join against the cutoffs is needed and every snapshot shares one scan.
+All cutoffs are computed in one plan.  The cutoffs, and the beginnings of the
+windows before them, cut time into intervals.  Sales are summed by customer and
+interval first; a snapshot is then the sum over the intervals before its cutoff.
+So only these totals meet every cutoff, not the sales.
 Distinct counts are made exact and cheap by counting first occurrences:
-a product, month or order belongs to a customer's history at cutoff S exactly
+a product or month belongs to a customer's history at cutoff S exactly
 when its first date is before S.  Gaps between orders are computed once, with
 windows whose size is bounded by the calendar (timestamps per customer-day,
 days per customer), never by the number of lines of a hot customer.
@@ -112,10 +112,15 @@ def _cutoff_array(cutoffs: list[dt.datetime]) -> Column:
     return F.array(*[_lit_ts(t) for t in cutoffs]) if cutoffs else F.array().cast("array<timestamp_ntz>")
 
 
-def explode_before(df: DataFrame, time_col: str, cutoffs: list[dt.datetime]) -> DataFrame:
-    """Pair each row with every cutoff S strictly after its time (S > time)."""
-    arr = F.filter(_cutoff_array(cutoffs), lambda s: s > F.col(time_col))
-    return df.withColumn("snapshot_date", F.explode(arr))
+def sums_before(df: DataFrame, time_col: str, cutoffs: list[dt.datetime], **sums: Column) -> DataFrame:
+    """Per (cutoff, customer) with rows before the cutoff: ``sums`` over them."""
+    # The first cutoff after a row; its total also counts for all later ones.
+    until = F.array_min(F.filter(_cutoff_array(cutoffs), lambda s: s > F.col(time_col)))
+    totals = (df.withColumn("_until", until).where("_until is not null").groupBy("customer_id", "_until")
+              .agg(*[c.alias(name) for name, c in sums.items()]))
+    later = F.explode(F.filter(_cutoff_array(cutoffs), lambda s: s >= F.col("_until"))).alias("snapshot_date")
+    return (totals.select("customer_id", later, *sums).groupBy("snapshot_date", "customer_id")
+            .agg(*[F.sum(name).alias(name) for name in sums]))
 
 
 def _days_before(s: Column, days: int) -> Column:
@@ -128,42 +133,58 @@ def known_sales(cleaned: DataFrame) -> DataFrame:
                          & F.col("date").isNotNull())
 
 
-def order_time_grain(cleaned: DataFrame) -> DataFrame:
-    """One row per (customer, order, timestamp) with revenue, line count and the
-    greatest non-null region; map-side partial aggregation collapses the lines."""
-    return (known_sales(cleaned)
-            .groupBy("customer_id", "transaction_id", "date")
-            .agg(F.sum("line_revenue").alias("rev"), F.count(F.lit(1)).alias("n"),
-                 F.max("region").alias("reg")))
+# ---------------------------------------------------------------- parts
 
+#: Intervals are bits of a long.
+MOST_BOUNDS = 62
 
-# ---------------------------------------------------------------- parts
 
-def history_facts(grain: DataFrame, cutoffs: list[dt.datetime],
+def history_facts(sales: DataFrame, cutoffs: list[dt.datetime],
                   windows: tuple[int, ...] = TRAILING_WINDOWS) -> DataFrame:
     """Per (cutoff, customer) with history: purchase bounds, revenue, lines,
     orders, trailing revenue and orders, and the latest region."""
-    x = explode_before(grain, "date", cutoffs)
-    s = F.col("snapshot_date")
-    flags = {f"_in{d}": F.col("date") >= _days_before(s, d) for d in windows}
-    x = x.withColumns(flags)
-    per_order = (x.groupBy("snapshot_date", "customer_id", "transaction_id")
-                 .agg(F.min("date").alias("first_t"), F.max("date").alias("last_t"),
-                      F.sum("rev").alias("rev"), F.sum("n").alias("n"),
-                      *[F.sum(F.when(F.col(f"_in{d}"), F.col("rev"))).alias(f"rev{d}") for d in windows],
-                      *[F.max(F.col(f"_in{d}")).alias(f"in{d}") for d in windows],
-                      F.max(F.when(F.col("reg").isNotNull(), F.struct("date", "reg"))).alias("dreg")))
-    has_order = F.col("transaction_id").isNotNull()
-    facts = (per_order.groupBy("snapshot_date", "customer_id")
-             .agg(F.min("first_t").alias("first_purchase"), F.max("last_t").alias("last_purchase"),
-                  F.count_if(has_order).alias("frequency"),
-                  F.sum("rev").cast("decimal(38,8)").alias("monetary"),
-                  F.sum("n").alias("n_lines"),
-                  *[F.coalesce(F.sum(f"rev{d}"), F.lit(0)).cast("decimal(38,8)").alias(f"revenue_{d}d")
-                    for d in windows],
-                  *[F.count_if(has_order & F.col(f"in{d}")).alias(f"orders_{d}d") for d in windows],
-                  F.max("dreg").alias("dreg")))
-    return facts.withColumn("region", F.col("dreg.reg")).drop("dreg")
+    at_once = MOST_BOUNDS // (1 + len(windows))
+    found = None
+    for i in range(0, max(1, len(cutoffs)), at_once):
+        part = _history(sales, cutoffs[i:i + at_once], windows)
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def _history(sales: DataFrame, cutoffs: list[dt.datetime], windows: tuple[int, ...]) -> DataFrame:
+    bounds = sorted({*cutoffs, *(s - dt.timedelta(days=d) for s in cutoffs for d in windows)})
+    # The interval of a time is the number of bounds up to it.
+    interval = sum(((F.col("date") >= _lit_ts(b)).cast("int") for b in bounds), F.lit(0))
+    sales = sales.withColumn("_in", F.call_function("shiftleft", F.lit(1).cast("long"), interval))
+
+    def before(time: dt.datetime) -> int:
+        return (2 << bounds.index(time)) - 1
+
+    names = ["before", *[f"in{d}" for d in windows]]
+    kind = f"array<struct<snapshot_date:timestamp_ntz,{','.join(f'{n}:bigint' for n in names)}>>"
+    snapshots = F.array(*[F.struct(_lit_ts(s), F.lit(before(s)), *[
+        F.lit(before(s) & ~before(s - dt.timedelta(days=d))) for d in windows]) for s in cutoffs]).cast(kind)
+
+    totals = sales.groupBy("customer_id", "_in", "region").agg(
+        F.min("date").alias("first"), F.max("date").alias("last"), F.sum("line_revenue").alias("rev"),
+        F.count(F.lit(1)).alias("n"))
+    # An order counts once wherever any of its lines is; nearly all lie in one interval.
+    orders = (sales.where("transaction_id is not null").groupBy("customer_id", "transaction_id")
+              .agg(F.bit_or("_in").alias("_in")).groupBy("customer_id", "_in").agg(F.count(F.lit(1)).alias("orders")))
+    rows = totals.unionByName(orders, allowMissingColumns=True)
+    rows = rows.withColumn("_s", F.explode(F.filter(snapshots, lambda s: F.col("_in").bitwiseAND(s["before"]) != 0)))
+
+    def within(days: int, column: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_in").bitwiseAND(F.col(f"_s.in{days}")) != 0, F.col(column))), F.lit(0))
+
+    facts = rows.groupBy(F.col("_s.snapshot_date").alias("snapshot_date"), "customer_id").agg(
+        F.min("first").alias("first_purchase"), F.max("last").alias("last_purchase"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("frequency"),
+        F.sum("rev").cast("decimal(38,8)").alias("monetary"), F.sum("n").alias("n_lines"),
+        *[within(d, "rev").cast("decimal(38,8)").alias(f"revenue_{d}d") for d in windows],
+        *[within(d, "orders").alias(f"orders_{d}d") for d in windows],
+        F.max(F.when(F.col("region").isNotNull(), F.struct("last", "region"))).alias("latest"))
+    return facts.withColumn("region", F.col("latest.region")).drop("latest")
 
 
 def eligible(facts: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -176,11 +197,10 @@ def first_occurrence_counts(df: DataFrame, key: Column, cutoffs: list[dt.datetim
     """Per (cutoff, customer): distinct ``key`` values whose first date is before S."""
     firsts = (df.where(key.isNotNull()).groupBy("customer_id", key.alias("_k"))
               .agg(F.min("date").alias("_t")))
-    return (explode_before(firsts, "_t", cutoffs)
-            .groupBy("snapshot_date", "customer_id").agg(F.count(F.lit(1)).alias(name)))
+    return sums_before(firsts, "_t", cutoffs, **{name: F.count(F.lit(1))})
 
 
-def gap_stats(grain: DataFrame, cutoffs: list[dt.datetime]) -> DataFrame:
+def gap_stats(sales: DataFrame, cutoffs: list[dt.datetime]) -> DataFrame:
     """Per (cutoff, customer): sum and count of whole-day gaps between consecutive orders.
 
     An order's time is its earliest line.  Orders sharing a timestamp are
@@ -188,7 +208,7 @@ def gap_stats(grain: DataFrame, cutoffs: list[dt.datetime]) -> DataFrame:
     previous timestamp comes from a window over the customer-day and, for a
     day's first timestamp, from a window over the customer's days.
     """
-    orders = (grain.where(F.col("transaction_id").isNotNull())
+    orders = (sales.where(F.col("transaction_id").isNotNull())
               .groupBy("customer_id", "transaction_id").agg(F.min("date").alias("t")))
     stamps = orders.groupBy("customer_id", "t").agg(F.count(F.lit(1)).alias("k"))
     stamps = stamps.withColumn("day", F.to_date("t"))
@@ -203,29 +223,25 @@ def gap_stats(grain: DataFrame, cutoffs: list[dt.datetime]) -> DataFrame:
         "customer_id", "t",
         F.when(prev.isNotNull(), whole_days(prev, F.col("t"))).otherwise(F.lit(0)).alias("gap_sum"),
         (F.col("k") - 1 + F.when(prev.isNotNull(), 1).otherwise(0)).alias("gap_n"))
-    return (explode_before(stamps, "t", cutoffs)
-            .groupBy("snapshot_date", "customer_id")
-            .agg(F.sum("gap_sum").alias("gap_sum"), F.sum("gap_n").alias("gap_n")))
+    return sums_before(stamps, "t", cutoffs, gap_sum=F.sum("gap_sum"), gap_n=F.sum("gap_n"))
 
 
 def return_values(cleaned: DataFrame, cutoffs: list[dt.datetime]) -> DataFrame:
     """Per (cutoff, customer) with returns before S: the absolute returned value."""
-    rets = (cleaned.where((F.col("kind") == "return") & F.col("customer_id").isNotNull()
-                          & F.col("date").isNotNull())
-            .groupBy("customer_id", "date").agg(F.sum("line_revenue").alias("r")))
-    return (explode_before(rets, "date", cutoffs)
-            .groupBy("snapshot_date", "customer_id")
-            .agg(F.abs(F.sum("r")).cast("decimal(38,8)").alias("returns_value")))
+    returns = cleaned.where((F.col("kind") == "return") & F.col("customer_id").isNotNull() & F.col("date").isNotNull())
+    sums = sums_before(returns, "date", cutoffs, returned=F.sum("line_revenue"))
+    return sums.select("snapshot_date", "customer_id", F.abs("returned").cast("decimal(38,8)").alias("returns_value"))
 
 
-def future_buyers(grain: DataFrame, cutoffs: list[dt.datetime],
+def future_buyers(sales: DataFrame, cutoffs: list[dt.datetime],
                   churn_window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
     """Distinct (cutoff, customer) with a sale in [S, S + churn window)."""
-    arr = F.filter(_cutoff_array(cutoffs),
-                   lambda s: (F.col("date") >= s)
-                   & (F.col("date") < s + F.make_dt_interval(F.lit(churn_window_days))))
-    return (grain.select("customer_id", F.explode(arr).alias("snapshot_date"))
-            .groupBy("snapshot_date", "customer_id").agg(F.lit(1).alias("_active")))
+    window = dt.timedelta(days=churn_window_days)
+    customers = sales.groupBy("customer_id").agg(F.count(F.lit(1)), *[
+        F.max((F.col("date") >= _lit_ts(s)) & (F.col("date") < _lit_ts(s + window))).alias(f"_{i}")
+        for i, s in enumerate(cutoffs)])
+    bought = F.array(*[F.when(F.col(f"_{i}"), _lit_ts(s)) for i, s in enumerate(cutoffs)]).cast("array<timestamp_ntz>")
+    return customers.select("customer_id", F.explode(F.array_compact(bought)).alias("snapshot_date"), F.lit(1).alias("_active"))
 
 
 def check_label_windows(cutoffs: list[dt.datetime], last_sale, churn_window_days: int = CHURN_WINDOW_DAYS):
@@ -234,8 +250,7 @@ def check_label_windows(cutoffs: list[dt.datetime], last_sale, churn_window_days
         end = s + dt.timedelta(days=churn_window_days)
         if last_sale is None or end > last_sale:
             raise ValueError(
-                f"cutoff {s:%Y-%m-%d} has an incomplete label window: it needs sales up to "
-                f"{end:%Y-%m-%d}, the last sale is {last_sale}")
+                f"no labels for {s:%Y-%m-%d} yet: sales must reach {end:%Y-%m-%d}, but stop at {last_sale}")
 
 
 # ---------------------------------------------------------------- derived columns
@@ -278,20 +293,20 @@ def snapshot_features(cleaned: DataFrame, cutoffs: list[dt.datetime],
     Every part is aggregated by (snapshot_date, customer_id), so the left joins
     below meet co-partitioned inputs.
     """
-    grain = order_time_grain(cleaned)
-    base = rfm_columns(eligible(history_facts(grain, cutoffs), lookback_days))
+    sales = known_sales(cleaned)
+    base = rfm_columns(eligible(history_facts(sales, cutoffs), lookback_days))
     keys = ["snapshot_date", "customer_id"]
     if "products" in parts:
-        prods = first_occurrence_counts(known_sales(cleaned), F.col("product_id"), cutoffs,
+        prods = first_occurrence_counts(sales, F.col("product_id"), cutoffs,
                                         "distinct_products")
         base = base.join(prods, keys, "left").withColumn(
             "distinct_products", F.coalesce(F.col("distinct_products"), F.lit(0).cast("bigint")))
     if "months" in parts:
-        months = first_occurrence_counts(grain, F.trunc("date", "month"), cutoffs, "active_months")
+        months = first_occurrence_counts(sales, F.trunc("date", "month"), cutoffs, "active_months")
         base = base.join(months, keys, "left").withColumn(
             "active_months", F.coalesce(F.col("active_months"), F.lit(0).cast("bigint")))
     if "gaps" in parts:
-        base = rhythm_columns(base.join(gap_stats(grain, cutoffs), keys, "left"))
+        base = rhythm_columns(base.join(gap_stats(sales, cutoffs), keys, "left"))
     if "returns" in parts:
         base = return_rate_column(base.join(return_values(cleaned, cutoffs), keys, "left"))
     return base
@@ -300,7 +315,7 @@ def snapshot_features(cleaned: DataFrame, cutoffs: list[dt.datetime],
 def with_labels(features: DataFrame, cleaned: DataFrame, cutoffs: list[dt.datetime],
                 churn_window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
     """Add churned = 1 when the customer has no sale in [S, S + churn window)."""
-    buyers = future_buyers(order_time_grain(cleaned), cutoffs, churn_window_days)
+    buyers = future_buyers(known_sales(cleaned), cutoffs, churn_window_days)
     return (features.join(buyers, ["snapshot_date", "customer_id"], "left")
             .withColumn("churned", F.when(F.col("_active").isNull(), 1).otherwise(0).cast("int"))
             .drop("_active"))
