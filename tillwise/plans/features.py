@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import snapshots as snap
 from tillwise.plans.inputs import cleaned_lines
-from tillwise.session import shared_dir
+from tillwise.session import work_path
+
+#: What snapshots need of the cleaned lines.
+LINE_COLUMNS = ["kind", "date", "customer_id", "transaction_id", "product_id", "region", "line_revenue"]
 
 ROLES = ("train", "validation", "scoring")
 
@@ -29,10 +32,14 @@ class SnapshotPlan:
                  materialize: bool = True, **params):
         # Every feature part reads the cleaned lines, and filters pushed into
         # each branch would otherwise make each re-parse and re-deduplicate the
-        # extract: write them once to the shared checkpoint folder.
+        # extract: write them once to the shared work folder, by column, so that
+        # each part reads only what it needs.
         if materialize:
-            shared_dir(cleaned.sparkSession)
-            cleaned = cleaned.checkpoint()
+            spark = cleaned.sparkSession
+            path = work_path(spark, "snapshot_lines", unique=True)
+            lines = cleaned.select(*LINE_COLUMNS)
+            lines.write.parquet(path)
+            cleaned = spark.read.schema(lines.schema).parquet(path)
         self.cleaned = cleaned
         sched_keys = ("churn_window_days", "snapshot_spacing_days", "n_train_snapshots",
                       "min_history_days")
