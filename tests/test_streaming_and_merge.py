@@ -38,6 +38,27 @@ def test_stream_resumes_and_matches_batch(spark, small_dir, scratch_dir):
     assert_same_rows(stream.stored_lines(spark, out), con, CLEANED_LINES_SQL)
 
 
+def test_stream_starts_with_nothing_to_keep(spark, small_dir, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    os.makedirs(os.path.join(landing, "part=0"))
+    field_map = read_field_map(spark, small_dir)
+    raw = read_transactions(spark, table_path(small_dir, "invoice_lines"))
+    tables = (stream.stored_lines, stream.stored_daily, stream.stored_alerts)
+
+    def run(lines=None):
+        if lines is not None:
+            lines.withColumn("part", F.lit(0)).write.mode("append").partitionBy("part").parquet(landing)
+        stream.run_landing_stream(spark, f"{landing}/*/*.parquet", field_map, out, with_alerts=True)
+
+    for lines in (None, raw.where("stock_code = 'POST'"), raw.where("invoice_date is null")):
+        run(lines)
+        assert all(table(spark, out).where("date is not null").isEmpty() for table in tables)
+    run(raw)
+    con = duck(small_dir)
+    for table, sql in zip(tables, (CLEANED_LINES_SQL, DAILY_SERIES_SQL, REVENUE_ANOMALIES_SQL)):
+        assert_same_rows(table(spark, out), con, sql)
+
+
 def test_merge_is_idempotent(spark, small_dir, scratch_dir):
     merged = merge_late_lines(spark, small_dir, stage_dir=scratch_dir)
     con = duck(small_dir)

@@ -25,7 +25,7 @@ from tillwise.operators.ingest import coerce_types
 from tillwise.operators.timeseries import daily_series, revenue_anomalies, rolling_baseline
 from tillwise.plans.merge import merge_into
 from tillwise.sources.mapping import date_format_of, map_columns
-from tillwise.sources.sinks import read_back, write_table
+from tillwise.sources.sinks import write_table
 from tillwise.sources.tables import RAW_INVOICE_SCHEMA
 
 
@@ -40,16 +40,17 @@ class StreamTargets:
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
+def _empty_tables(spark: SparkSession, targets: StreamTargets) -> dict[str, DataFrame]:
+    """Each result table without rows; their schemas hold before any line has been kept."""
+    lines = spark.createDataFrame([], STORED_LINES_SCHEMA)
+    daily = daily_series(lines.select(*CLEAN_COLUMNS))
+    return {targets.lines: lines, targets.daily: daily.withColumn("month", F.trunc("date", "month")),
+            targets.alerts: revenue_anomalies(rolling_baseline(daily))}
 
 
-def _ensure_table(spark: SparkSession, path: str) -> None:
-    """Create an empty cleaned-lines table on the first run (later runs append to it)."""
-    try:
-        spark.read.schema(STORED_LINES_SCHEMA).parquet(path).schema
-        spark.read.parquet(path)
-    except Exception:
-        empty = spark.createDataFrame([], STORED_LINES_SCHEMA)
-        empty.write.mode("append").partitionBy("kind", "month").parquet(path)
+def _stored(spark: SparkSession, targets: StreamTargets, path: str) -> DataFrame:
+    """A result table, also if it has no rows yet and so no file that would tell its columns."""
+    return spark.read.schema(_empty_tables(spark, targets)[path].schema).parquet(path)
 
 
 def _update_daily(spark: SparkSession, targets: StreamTargets, months: list) -> None:
@@ -68,7 +69,7 @@ def _update_daily(spark: SparkSession, targets: StreamTargets, months: list) ->
 
 def _update_alerts(spark: SparkSession, targets: StreamTargets) -> None:
     """Recompute alerts from the whole daily series (one row per trading day)."""
-    daily = read_back(spark, targets.daily).drop("month")
+    daily = _stored(spark, targets, targets.daily).drop("month")
     alerts = revenue_anomalies(rolling_baseline(daily))
     write_table(alerts, targets.alerts)
 
@@ -82,7 +83,10 @@ def run_landing_stream(spark: SparkSession, landing_glob: str, field_map: list[d
     resumes from the first unprocessed file.
     """
     targets = StreamTargets(root)
-    _ensure_table(spark, targets.lines)
+    # Appending nothing makes the tables of a first run and leaves those of later runs as they are.
+    for path, empty in _empty_tables(spark, targets).items():
+        by = [c for c in ("kind", "month") if c in empty.columns]
+        empty.limit(0).write.mode("append").partitionBy(*by).parquet(path)
     fmt = date_format_of(field_map, extract)
     reader = spark.readStream.schema(RAW_INVOICE_SCHEMA)
     if max_files_per_trigger:
@@ -107,12 +111,15 @@ def run_landing_stream(spark: SparkSession, landing_glob: str, field_map: list[d
 
 
 def stored_lines(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(STORED_LINES_SCHEMA).parquet(StreamTargets(root).lines).select(*CLEAN_COLUMNS)
+    targets = StreamTargets(root)
+    return _stored(spark, targets, targets.lines).select(*CLEAN_COLUMNS)
 
 
 def stored_daily(spark: SparkSession, root: str) -> DataFrame:
-    return read_back(spark, StreamTargets(root).daily).drop("month")
+    targets = StreamTargets(root)
+    return _stored(spark, targets, targets.daily).drop("month")
 
 
 def stored_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return read_back(spark, StreamTargets(root).alerts)
+    targets = StreamTargets(root)
+    return _stored(spark, targets, targets.alerts)
