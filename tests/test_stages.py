@@ -27,3 +27,15 @@ def test_clean_then_features(spark, small_dir, scratch_dir):
     assert 0 <= summary["train_panel"].churn_rate <= 1
     daily = stages.feature_tables(spark, small_dir, scratch_dir)["daily_series"]
     assert_same_rows(daily, con, DAILY_SERIES_SQL)
+
+
+def test_full_run_with_few_rounds(spark, small_dir, scratch_dir):
+    tables = {(r.stage, r.table): r.rows for r in stages.full_run(spark, small_dir, scratch_dir, max_iter=2).collect()}
+    assert {stage for stage, _ in tables} == {"clean", "features", "model", "report"}
+    assert tables["model", "churn_scores"] == tables["features", "scoring_frame"] > 0
+    assert tables["model", "daily_baseline"] == tables["features", "daily_series"]
+    scores = stages.churn_scores(spark, small_dir, scratch_dir)
+    assert scores.where("churn_probability between 0 and 1").count() == scores.count()
+    # The stages start from the stored tables when they run again.
+    report = {r.metric: r for r in stages.report_stage(spark, small_dir, scratch_dir).collect()}
+    assert len(report) == tables["report", "period_kpis"]

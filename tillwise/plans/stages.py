@@ -403,7 +403,7 @@ def report_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = Non
                           "current", "previous", "delta_pct", "delta_pp", "distorted", "withheld")
 
 
-def full_run(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+def full_run(spark: SparkSession, data_dir: str, stage_dir: str | None = None, **model_params) -> DataFrame:
     """Every stage from the landed extract to the period report in one job.
 
     Each stage writes its tables under the run folder and the next reads them,
@@ -413,7 +413,7 @@ def full_run(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -
     lay = _layout(spark, stage_dir, "full_run")
     clean_stage(spark, data_dir, lay.root)
     feature_stage(spark, data_dir, lay.root)
-    model_stage(spark, data_dir, lay.root)
+    model_stage(spark, data_dir, lay.root, **model_params)
     report_stage(spark, data_dir, lay.root)
     tables = [("clean", "lines", lay.lines, "parquet"),
               ("features", "panels", lay.part("features", "panels"), "parquet"),
