@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -9,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 
 from tillwise.llm import (
     language,
@@ -59,6 +61,40 @@ def test_secrets_match_plain_search(spark, documents):
         assert found[i] == sorted(want)
 
 
+def test_secret_counts_and_checksums(documents):
+    # Invented credentials.
+    texts = [None, "", "é token = 'abc123' " + "AKIA" + "B7" * 9 + " " + "0af3" * 8, "secret: 1234567 passwd=" + "ab12" * 7]
+    for row in secrets.secret_report(documents([(i, t, None, None) for i, t in enumerate(texts)])).collect():
+        found = [(m.start(), n, f"{rule.kind}:{m.start()}:{m.end()}") for n, rule in enumerate(secrets.BASE_RULES)
+                 for m in re.finditer(rule.pattern, texts[row.doc_id] or "", re.ASCII) if len(m[rule.group]) >= rule.min_length]
+        kinds = [n for _, n, _ in found]
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(kinds.count, range(3)))
+        assert row.base_sha256 == hashlib.sha256(",".join(s for *_, s in sorted(found)).encode()).hexdigest()
+
+
+def test_fingerprints_match_plain_simhash(odd):
+    docs, texts = odd
+    for row in simhash.near_duplicate_report(docs).collect():
+        words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[row.doc_id] or ""))
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert row.fingerprint == f"{bits:016x}"
+
+
+def test_packed_pieces_hold_the_tokens_in_order(odd):
+    from tokenizers import Tokenizer
+    docs, texts = odd
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, found = Tokenizer.from_file(path), {}
+    for row in packing.pack_documents(docs, path, 256).collect():
+        found.setdefault(row.doc_id, []).append((row.piece, row.start, row.length, row.ids_crc32))
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        assert sorted(found[i]) == [(n, at, len(ids[at:at + 256]), zlib.crc32(ids[at:at + 256].tobytes()))
+                                    for n, at in enumerate(range(0, len(ids), 256))]
+
+
 def test_token_files_round_trip(spark, odd):
     from tokenizers import Tokenizer
     docs, texts = odd
