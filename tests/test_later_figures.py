@@ -94,6 +94,15 @@ def test_outcomes_count_every_scored_customer(spark, small_dir):
     assert found.count() > 0 and found.join(every, "snapshot_date").where("n != customers_scored").isEmpty()
 
 
+def test_listed_customers_add_up(spark, small_dir):
+    listed = scores.risk_list_changes(spark, small_dir).where("change in ('new', 'still')").groupBy("snapshot_date").count()
+    every = scores.revenue_at_risk(spark, small_dir)
+    assert listed.count() == every.count() - 1
+    assert listed.join(every, "snapshot_date").where("count != at_risk_customers").isEmpty()
+    one = scores.risk_scores(spark, small_dir).where("snapshot_date = date'2024-12-20'")
+    assert scores.scoring.risk_list_changes(one).isEmpty()
+
+
 def _drift(spark, train, scoring):
     rows = spark.createDataFrame([("train", float(v)) for v in train] + [("scoring", float(v)) for v in scoring]
                                  + [("validation", 99.0)], "role string, x double")

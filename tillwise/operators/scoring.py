@@ -9,7 +9,7 @@ broadcast back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.ranking import global_rank
@@ -100,6 +100,31 @@ def revenue_at_risk(risk: DataFrame) -> DataFrame:
         F.col("_med").cast("int").alias("median_recency_at_risk"))
 
 
+def risk_list_changes(risk: DataFrame) -> DataFrame:
+    """Per cutoff but the first, and customer at risk there or at the cutoff before: what changed.
+
+    'new' and 'still' are at risk now; 'cleared' were at risk and are scored without
+    being so; 'lapsed' were at risk and are no longer scored.  Each score counts once
+    as what is now and once as what was before, so the two meet in one aggregate.
+    """
+    # One row for each cutoff, so the window is tiny.
+    dates = risk.select("snapshot_date").distinct().withColumn(
+        "previous_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))).where("previous_date is not null")
+    scores = ["at_risk", "churn_probability", "revenue_365d"]
+    now = risk.join(F.broadcast(dates), "snapshot_date").select(
+        "snapshot_date", "previous_date", "customer_id", *scores)
+    before = risk.withColumnRenamed("snapshot_date", "previous_date").join(F.broadcast(dates), "previous_date").select(
+        "snapshot_date", "previous_date", "customer_id", *[F.col(c).alias(f"was_{c}") for c in scores])
+    both = now.unionByName(before, allowMissingColumns=True).groupBy("snapshot_date", "previous_date", "customer_id").agg(
+        *[F.max(c).alias(c) for c in scores + [f"was_{c}" for c in scores]])
+    change = (F.when(F.col("at_risk"), F.when(F.col("was_at_risk"), "still").otherwise("new"))
+              .when(F.col("at_risk").isNull(), "lapsed").otherwise("cleared"))
+    return both.where("at_risk or was_at_risk").select(
+        "snapshot_date", "customer_id", "previous_date", change.alias("change"), "churn_probability",
+        F.col("was_churn_probability").alias("previous_probability"),
+        F.when(F.col("at_risk").isNull(), F.col("was_revenue_365d")).otherwise(F.col("revenue_365d")).alias("revenue_365d"))
+
+
 def ranking_metrics(scored: DataFrame, group: str = "snapshot_date", label: str = "churned",
                     score: str = "churn_probability", key: str = "customer_id",
                     decile: float = DECILE) -> DataFrame:
@@ -191,6 +216,22 @@ SELECT snapshot_date, count(*) AS customers_scored, count(*) FILTER (at_risk) AS
 FROM ({RISK_SCORES_SQL}) r GROUP BY snapshot_date
 """
 
+RISK_LIST_CHANGES_SQL = f"""
+WITH r AS ({RISK_SCORES_SQL}),
+d AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date
+      FROM (SELECT DISTINCT snapshot_date FROM r)),
+n AS (SELECT d.*, r.* EXCLUDE (snapshot_date) FROM d JOIN r USING (snapshot_date) WHERE previous_date IS NOT NULL),
+b AS (SELECT d.*, r.* EXCLUDE (snapshot_date) FROM d JOIN r ON r.snapshot_date = previous_date)
+SELECT coalesce(n.snapshot_date, b.snapshot_date) AS snapshot_date, coalesce(n.customer_id, b.customer_id) AS customer_id,
+       coalesce(n.previous_date, b.previous_date) AS previous_date,
+       CASE WHEN n.at_risk AND b.at_risk THEN 'still' WHEN n.at_risk THEN 'new'
+            WHEN n.customer_id IS NULL THEN 'lapsed' ELSE 'cleared' END AS change,
+       n.churn_probability, b.churn_probability AS previous_probability,
+       CASE WHEN n.customer_id IS NULL THEN b.revenue_365d ELSE n.revenue_365d END AS revenue_365d
+FROM n FULL JOIN b ON n.snapshot_date = b.snapshot_date AND n.customer_id = b.customer_id
+WHERE coalesce(n.at_risk, false) OR coalesce(b.at_risk, false)
+"""
+
 RANKING_METRICS_SQL = f"""
 WITH s AS (SELECT * FROM ({DISTINCT_SCORES_SQL}) d WHERE churned IS NOT NULL),
 g AS (SELECT snapshot_date, count(*) AS n, sum(churned) AS positives, avg(churned) AS base_rate,

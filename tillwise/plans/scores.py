@@ -26,6 +26,11 @@ def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.revenue_at_risk(risk_scores(spark, data_dir))
 
 
+def risk_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is new on the at-risk list since the scoring before, still there, cleared or lapsed."""
+    return scoring.risk_list_changes(risk_scores(spark, data_dir))
+
+
 def risk_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers with and without a churn warning bought again, and for how much."""
     return retention.risk_outcomes(risk_scores(spark, data_dir), cleaned_lines(spark, data_dir))
