@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.operators import cleaning, extracts, ingest, products, restatements, retention, timeseries
+from tillwise.operators import baskets, cleaning, drivers, extracts, ingest, products, restatements, retention, timeseries
 from tillwise.plans.inputs import (
     CURRENT,
     LEGACY,
@@ -171,8 +171,18 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.cohort_retention(cleaned_lines(spark, data_dir))
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each week's revenue changed: volume, price, and products sold in only one of the two weeks."""
+    return drivers.revenue_change_drivers(cleaned_lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- products
 
+def product_companions(spark: SparkSession, data_dir: str, companions: int = baskets.COMPANIONS) -> DataFrame:
+    """The products most often bought in the same order, for every product."""
+    return baskets.product_companions(cleaned_lines(spark, data_dir), companions)
+
+
 def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sold product: name, revenue, units, orders, customers and returns."""
     return products.product_summary(cleaned_lines(spark, data_dir))

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators import cleaning, churn, ingest, periods, scoring, segments, timeseries
-from tillwise.operators import products
+from tillwise.operators import products, returned
 from tillwise.operators.cleaning import CLEAN_COLUMNS, STORED_LINES_SCHEMA
 from tillwise.plans.features import SnapshotPlan, seasonality
-from tillwise.plans.inputs import CURRENT, raw_lines
+from tillwise.plans.inputs import CURRENT, cleaned_lines, raw_lines
 from tillwise.plans.report import movers, write_document
 from tillwise.session import shared_dir, work_path
 from tillwise.sources.mapping import (
@@ -240,6 +240,14 @@ def load_csv_extracts(spark: SparkSession, path: str, field_map: list[dict],
     return spark.read.schema(STORED_LINES_SCHEMA).parquet(f"{root}/lines").select(*CLEAN_COLUMNS)
 
 
+def trace_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every returned unit with the purchase it came from; written as the table ``traced_returns``
+    inside ``output_dir`` (default a folder under the shared checkpoint folder) and returned as re-read."""
+    root = output_dir.rstrip("/") if output_dir else work_path(spark, "returns", unique=True)
+    write_table(returned.trace_returns(cleaned_lines(spark, data_dir)), f"{root}/traced_returns")
+    return spark.read.schema(returned.TRACED_SCHEMA).parquet(f"{root}/traced_returns")
+
+
 def quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Landed lines whose required fields are unreadable, with sorted reasons; written
     as the table ``quarantine`` inside ``output_dir`` (default a folder under the
