@@ -17,7 +17,7 @@ LINE_COLUMNS = ["kind", "date", "customer_id", "transaction_id", "product_id", "
 ROLES = ("train", "validation", "scoring")
 
 
-def _role_of(cutoffs: list[tuple[dt.datetime, str]]) -> Column:
+def role_of(cutoffs: list[tuple[dt.datetime, str]]) -> Column:
     expr = None
     for s, role in cutoffs:
         cond = F.col("snapshot_date") == F.lit(s.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
@@ -69,7 +69,7 @@ class SnapshotPlan:
 
     def training_panel(self) -> DataFrame:
         panel = snap.zero_fill_inputs(self.labelled(self.schedule))
-        panel = panel.withColumn("role", _role_of(self.schedule))
+        panel = panel.withColumn("role", role_of(self.schedule))
         return snap.typed_panel(panel, extra=["role"], tail=["churned"])
 
     def scoring_frame(self) -> DataFrame:
