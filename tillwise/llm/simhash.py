@@ -25,7 +25,8 @@ from tillwise.llm.tables import stored
 
 #: Fingerprints that a leaf should have of its own.
 LEAF_SIZE = 4096
-#: A leaf with more rows than this is linked through shared neighbours instead of by comparing them.
+#: A leaf with more fingerprints of its own, which no point parts, is linked through shared neighbours instead of by
+#: comparing them.  Guests don't count: they are compared with the leaf's own only.
 MOST_COMPARED = 64 * 1024
 _BITS_AT_ONCE = 1 << 16
 
@@ -70,10 +71,16 @@ def _leaf_links(rows: pd.DataFrame, distance: int) -> pd.DataFrame:
     prints = rows["fingerprint"].to_numpy().view(np.uint64)
     own = prints[:int((~rows["guest"]).sum())]
     root = np.arange(len(prints))
-    step = max(1, (1 << 22) // max(1, len(own)))
+    # Blocks of this size stay in a core's cache.
+    step = max(1, (1 << 16) // max(1, len(own)))
+    differ, bits = np.empty((step, len(own)), np.uint64), np.empty((step, len(own)), np.uint8)
     for i in range(0, len(prints), step):
-        a, b = np.nonzero(np.bitwise_count(prints[i:i + step, None] ^ own[None, :]) <= distance)
-        _merge(root, a + i, b)
+        some = prints[i:i + step, None]
+        np.bitwise_xor(some, own, out=differ[:len(some)])
+        np.bitwise_count(differ[:len(some)], out=bits[:len(some)])
+        near = np.flatnonzero(bits[:len(some)] <= distance)
+        if len(near):
+            _merge(root, near // len(own) + i, near % len(own))
     linked = root != np.arange(len(prints))
     return pd.DataFrame({"a": prints[linked].view(np.int64), "b": prints[root[linked]].view(np.int64)})
 
@@ -104,7 +111,7 @@ def fingerprint_links(prints: DataFrame, distance: int, leaf_size: int = LEAF_SI
                                              ["leaf", "fingerprint", "guest"])
 
     placed = stored(prints.select("fingerprint").mapInArrow(descend, "leaf long, fingerprint long, guest boolean"), "leaves")
-    crowded = placed.groupBy("leaf").count().where(F.col("count") > most_compared).select("leaf")
+    crowded = placed.where("not guest").groupBy("leaf").count().where(F.col("count") > most_compared).select("leaf")
     links = (placed.join(crowded, "leaf", "left_anti").groupBy("leaf")
              .applyInPandas(lambda rows: _leaf_links(rows, distance), "a long, b long"))
     return links.unionByName(_links_by_halves(placed.join(crowded, "leaf", "left_semi"), distance))
