@@ -56,3 +56,10 @@ def test_trim_spaces_and_tabs_only(spark):
     rows = [(" MUG ",), ("\tCAFÉ\t",), ("   ",), (None,), ("a b",)]
     got = [r[0] for r in spark.createDataFrame(rows, "s string").select(trim_blanks(F.col("s"))).collect()]
     assert got == ["MUG", "CAFÉ", "", None, "a b"]
+
+
+def test_line_breaks_are_no_blanks_and_no_part_of_a_time(spark):
+    row = spark.createDataFrame([(" MUG \n", "2022-01-03 10:00:00\n", "24:00")], "name string, time string, hour string").select(
+        trim_blanks(F.col("name")), parse_timestamp(F.col("time")),
+        parse_timestamp(F.concat(F.lit("2022-01-03 "), "hour", F.lit(":00")))).first()
+    assert tuple(row) == ("MUG \n", None, None)

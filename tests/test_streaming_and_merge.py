@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck
 from tillwise.operators.cleaning import CLEANED_LINES_SQL
 from tillwise.operators.timeseries import DAILY_SERIES_SQL, REVENUE_ANOMALIES_SQL
-from tillwise.plans.merge import merge_into, merge_late_lines
+from tillwise.plans.merge import merge_into, merge_late_lines, merge_lines
 from tillwise.plans.inputs import typed_lines
 from tillwise.operators.cleaning import clean_lines
 from tillwise.sources.tables import read_field_map, read_transactions, table_path
@@ -65,3 +65,22 @@ def test_merge_is_idempotent(spark, small_dir, scratch_dir):
     assert_same_rows(merged, con, CLEANED_LINES_SQL)
     again = clean_lines(typed_lines(spark, small_dir))
     assert merge_into(spark, os.path.join(scratch_dir, "lines"), again) == 0
+
+
+def test_merge_works_out_new_lines_once(spark, small_dir, scratch_dir):
+    path = os.path.join(scratch_dir, "lines")
+    cleaned = clean_lines(typed_lines(spark, small_dir))
+    known = cleaned.where("date < '2023-07-01'").withColumn("month", F.trunc("date", "month"))
+    known.write.partitionBy("kind", "month").parquet(path)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = cleaned.count()
+    months = merge_lines(spark, path, cleaned.mapInArrow(counted, cleaned.schema))
+    assert seen.value == rows
+    assert spark.read.parquet(path).count() == rows
+    assert months == sorted(r[0] for r in cleaned.select(F.trunc("date", "month")).distinct().collect() if r[0])

@@ -17,12 +17,14 @@ DECIMAL_TYPE = "decimal(18,4)"
 #: Default timestamp layout of the current extract.
 DEFAULT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def trim_blanks(c: Column) -> Column:
     """Remove leading and trailing spaces and tabs; an all-blank value becomes ''."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(c, F.lit(" \t"))
 
 
 def parse_decimal(c: Column) -> Column:
@@ -42,9 +44,12 @@ def parse_timestamp(c: Column, fmt: str | None = None) -> Column:
     """Text to a zone-less timestamp with an exact layout; other text is null.
 
     The tolerant parse guards the strict one, so impossible dates ('2022-02-30')
-    and other layouts give null rather than an error.
+    and other layouts give null rather than an error.  Text in the default layout
+    is cast, which takes a fraction of the time of parsing by a pattern.
     """
-    pattern = F.lit(fmt or DEFAULT_TIMESTAMP_FORMAT)
+    if (fmt or DEFAULT_TIMESTAMP_FORMAT) == DEFAULT_TIMESTAMP_FORMAT:
+        return F.when(c.rlike(_TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
+    pattern = F.lit(fmt)
     readable = F.try_to_timestamp(c, pattern).isNotNull()
     return F.to_timestamp_ntz(F.when(readable, c), pattern)
 
@@ -55,8 +60,8 @@ def normalize_customer_id(c: Column) -> Column:
     Surrounding white space is removed, a zero fraction after digits is dropped
     ('13085.0' -> '13085'), leading zeros are kept, and '' or 'NA' is a guest.
     """
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    whole = F.regexp_replace(trimmed, r"^([0-9]+)\.0+$", "$1")
+    trimmed = F.btrim(c, F.lit(" \t\n\x0b\f\r"))
+    whole = F.when(trimmed.contains("."), F.regexp_replace(trimmed, r"^([0-9]+)\.0+$", "$1")).otherwise(trimmed)
     return F.when((whole != "") & (whole != "NA"), whole)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import CLEAN_COLUMNS, STORED_LINES_SCHEMA, clean_lines
 from tillwise.plans.inputs import typed_lines
-from tillwise.session import shared_dir, work_path
+from tillwise.session import work_path
 from tillwise.sources.mapping import CANONICAL_COLUMNS
 from tillwise.sources.sinks import month_of, write_table
 
@@ -28,30 +28,40 @@ def _same_line(a: DataFrame, b: DataFrame):
     return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in CANONICAL_COLUMNS])
 
 
-def merge_into(spark: SparkSession, lines_path: str, new_cleaned: DataFrame) -> int:
-    """Insert cleaned lines not yet stored into the partitioned table; returns rows inserted.
+def merge_lines(spark: SparkSession, lines_path: str, new_cleaned: DataFrame) -> list[dt.date]:
+    """Insert cleaned lines not yet stored into the partitioned table; returns the months of all new lines.
 
-    Only the (kind, month) partitions of new lines are read, and stored files are
-    never rewritten.  A merge that stopped half-way can be run again: what it
-    had stored by then counts as stored.
+    The new lines are worked out once and kept in the shared work folder.  Only the
+    (kind, month) partitions that they touch are read, lines of partitions not stored
+    yet are compared with nothing, and stored files are never rewritten.  A merge that
+    stopped half-way can be run again: what it had stored by then counts as stored.
     """
-    shared_dir(spark)
-    new = new_cleaned.withColumn("month", month_of()).dropDuplicates(CANONICAL_COLUMNS)
-    touched = [tuple(r) for r in new.select("kind", "month").distinct().collect()]
-    if not touched:
-        return 0
+    # The other columns follow from the canonical ones, so whole rows are told apart.
+    new = new_cleaned.withColumn("month", month_of()).distinct()
+    landed = work_path(spark, "new_lines", unique=True)
+    write_table(new, landed)
+    new = spark.read.schema(new.schema).parquet(landed)
     stored = spark.read.schema(STORED_LINES_SCHEMA).parquet(lines_path)
-    keep = reduce(lambda x, y: x | y, [(F.col("kind") == k) & F.col("month").eqNullSafe(F.lit(m))
-                                        for k, m in touched])
-    existing = stored.where(keep).select(*CLEAN_COLUMNS, "month")
-    e, n = existing.alias("e"), new.alias("n")
+    touched, filled = ({tuple(r) for r in lines.select("kind", "month").distinct().collect()} for lines in (new, stored))
+    if not touched:
+        return []
+    shared = reduce(lambda x, y: x | y, [(F.col("kind") == k) & F.col("month").eqNullSafe(F.lit(m))
+                                         for k, m in touched & filled], F.lit(False))
+    e, n = stored.where(shared).alias("e"), new.where(shared).alias("n")
     inserts = n.join(e, _same_line(n, e), "left_anti").select(*CLEAN_COLUMNS, "month")
-    inserts = inserts.checkpoint()
-    added = inserts.count()
-    if added == 0:
-        return 0
+    inserts = new.where(~shared).select(*CLEAN_COLUMNS, "month").unionByName(inserts)
     write_table(inserts, lines_path, partition_by=["kind", "month"], mode="append")
-    return added
+    return sorted({m for _, m in touched if m is not None})
+
+
+def merge_into(spark: SparkSession, lines_path: str, new_cleaned: DataFrame) -> int:
+    """As ``merge_lines``; returns rows inserted."""
+    def rows() -> int:
+        return spark.read.schema(STORED_LINES_SCHEMA).parquet(lines_path).count()
+
+    before = rows()
+    merge_lines(spark, lines_path, new_cleaned)
+    return rows() - before
 
 
 def merge_late_lines(spark: SparkSession, data_dir: str, instant: dt.datetime | None = None,
@@ -74,5 +84,5 @@ def merge_late_lines(spark: SparkSession, data_dir: str, instant: dt.datetime |
     before = clean_lines(typed.where(F.col("received_at") < cut).drop("received_at"))
     write_table(before.withColumn("month", month_of()), path, partition_by=["kind", "month"])
     late = clean_lines(typed.where(F.col("received_at") >= cut).drop("received_at"))
-    merge_into(spark, path, late)
+    merge_lines(spark, path, late)
     return spark.read.schema(STORED_LINES_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)

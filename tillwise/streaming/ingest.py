@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillwise.operators.cleaning import CLEAN_COLUMNS, STORED_LINES_SCHEMA, clean_lines
 from tillwise.operators.ingest import coerce_types
 from tillwise.operators.timeseries import daily_series, revenue_anomalies, rolling_baseline
-from tillwise.plans.merge import merge_into
+from tillwise.plans.merge import merge_lines
 from tillwise.sources.mapping import date_format_of, map_columns
 from tillwise.sources.sinks import write_table
 from tillwise.sources.tables import RAW_INVOICE_SCHEMA
@@ -80,7 +80,9 @@ def run_landing_stream(spark: SparkSession, landing_glob: str, field_map: list[d
     """Process every extract file now in the landing folder and stop (available-now trigger).
 
     Call again when more files have landed: the checkpoint under ``root``
-    resumes from the first unprocessed file.
+    resumes from the first unprocessed file.  Every batch reads the stored months
+    that its lines belong to, so a large backlog is best taken in few batches:
+    leave ``max_files_per_trigger`` unset, or let it grow with the backlog.
     """
     targets = StreamTargets(root)
     # Appending nothing makes the tables of a first run and leaves those of later runs as they are.
@@ -95,11 +97,8 @@ def run_landing_stream(spark: SparkSession, landing_glob: str, field_map: list[d
 
     def process(batch: DataFrame, batch_id: int) -> None:
         typed = coerce_types(map_columns(batch, field_map, extract), fmt)
-        cleaned = clean_lines(typed)
-        merge_into(spark, targets.lines, cleaned)
+        months = merge_lines(spark, targets.lines, clean_lines(typed))
         if with_daily or with_alerts:
-            months = [r[0] for r in cleaned.select(F.trunc("date", "month")).distinct().collect()
-                      if r[0] is not None]
             _update_daily(spark, targets, months)
             if with_alerts:
                 _update_alerts(spark, targets)
