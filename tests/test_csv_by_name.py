@@ -39,3 +39,19 @@ def test_extracts_without_line_breaks_can_be_split(spark, small_dir, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert loaded.count() == 299
+
+
+def test_loaded_lines_are_written_where_repeats_were_collapsed(spark, small_dir, tmp_path):
+    field_map = read_field_map(spark, small_dir)
+    names = [r["source_name"] for r in field_map if r["extract"] == "invoice_lines"]
+    lines = spark.read.parquet(f"{small_dir}/invoice_lines.parquet").select(names)
+    lines.write.option("header", True).option("escape", '"').csv(f"{tmp_path}/drop")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        load_csv_extracts(spark, f"{tmp_path}/drop", field_map, str(tmp_path))
+    finally:
+        spark.conf.set(key, before)
+    # Dealt out again by kind, all sales of a small extract would lie in one file.
+    assert len(list((tmp_path / "lines" / "kind=sale").glob("*.parquet"))) == int(spark.conf.get("spark.sql.shuffle.partitions"))

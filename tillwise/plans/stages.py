@@ -236,7 +236,8 @@ def load_csv_extracts(spark: SparkSession, path: str, field_map: list[dict],
                            multi_line=multi_line)
     typed = ingest.coerce_types(map_columns(raw, field_map, CURRENT), date_format_of(field_map, CURRENT))
     root = output_dir.rstrip("/") if output_dir else work_path(spark, "csv_extracts", unique=True)
-    write_table(cleaning.clean_lines(typed), f"{root}/lines", partition_by=["kind"])
+    # The rows lie evenly after deduplication, so they are written as they are, not dealt out again by kind.
+    cleaning.clean_lines(typed).write.mode("overwrite").partitionBy("kind").parquet(f"{root}/lines")
     return spark.read.schema(STORED_LINES_SCHEMA).parquet(f"{root}/lines").select(*CLEAN_COLUMNS)
 
 
