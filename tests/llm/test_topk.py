@@ -40,6 +40,33 @@ def test_reading_stops_early():
     assert len(at) <= 50
 
 
+def test_lists_are_not_read_on_when_every_row_was_met():
+    class Counted:
+        """Lists that count what is read of them."""
+
+        def __init__(self, order):
+            self.order, self.read = order, 0
+
+        def __getitem__(self, at):
+            part = self.order[at]
+            self.read += part.size
+            return part
+
+    rows = np.random.default_rng(5).normal(size=(4000, 64))  # no direction stands out, so no bound rules a row out early
+    rows = np.floor(256 * rows / np.linalg.norm(rows, axis=1)[:, None]).astype(int)
+    lists = SortedLists(rows)
+    lists._order = counted = Counted(lists._order)
+    at, scores = lists.best(rows[0], 5)
+    assert counted.read < rows.size / 2
+    assert np.sort(scores)[-5:].tolist() == np.sort(rows @ rows[0])[-5:].tolist()
+
+
+def test_large_numbers_are_exact():
+    rows = np.random.default_rng(6).integers(-2**28, 2**28, (500, 4))
+    at, scores = SortedLists(rows).best(rows[3], 5)
+    assert (scores == rows[at] @ rows[3]).all()
+
+
 def test_small_pages_find_the_same(spark):
     some = np.random.default_rng(3)
     rows = [(int(i), some.integers(-9, 10, 6)) for i in range(500)] + [(20, some.integers(-9, 10, 6))]

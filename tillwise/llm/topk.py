@@ -1,10 +1,10 @@
 """Exact search for the vectors with the largest inner products, by reading sorted lists.
 
 Each dimension has a list of all vectors in order of their component.  For a query,
-every list is read from its best end, a little further each time.  What has been
-read of a vector, with the last or the worst value read in each other list, bounds
-its score from above and below.  A vector whose upper bound is under the k-th best
-lower bound is out, read or not.  When few are left, their scores are worked out.
+every list is read from its best end, a little further each time, and each vector met
+for the first time is scored in full.  One that no list has shown yet scores at most
+what the last values read add up to.  Once the k-th best score is above that sum, the
+rest is left unread.
 
 The vectors are dealt into pages.  Each page has its own lists and finds its own k
 best for every query; the best of these are the best of all.
@@ -24,8 +24,6 @@ from tillwise.llm.tables import stored
 
 #: Vectors in a page.
 PAGE_ROWS = 8192
-#: Lists are read until this many times k vectors are left, whose scores are then worked out.
-SCORED_AT_ONCE = 20
 
 
 class SortedLists:
@@ -33,32 +31,37 @@ class SortedLists:
 
     def __init__(self, rows: np.ndarray) -> None:
         self._rows = rows
+        self._most = np.abs(rows).max(axis=0).astype(float)
         self._order = np.argsort(-rows, axis=0, kind="stable").T.copy()
-        self._values = np.take_along_axis(rows.T, self._order, axis=1).astype(float)
+        self._values = np.take_along_axis(rows.T, self._order, axis=1)
+        # Whole numbers below 2**24 are exact in single precision, which is much faster to multiply.
+        self._single = rows.astype(np.float32)
 
     def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows that include all with one of the ``k`` largest inner products with ``query``, and these products."""
         n = len(self._rows)
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        weights = query[np.concatenate([up, down])].astype(float)
-        worst = weights * np.concatenate([self._values[up, -1], self._values[down, 0]])
-        most = np.abs(weights) @ np.abs(self._values[np.concatenate([up, down])][:, [0, -1]]).max(axis=1)
-        lower, unread = np.full(n, worst.sum()), np.ones((len(weights), n))
-        read, step, left = 0, max(1, n // 8), np.ones(n, bool)
-        while read < n and left.sum() > SCORED_AT_ONCE * k:
+        if not len(up) + len(down):
+            return np.arange(n), np.zeros(n, np.int64)
+        exact = np.abs(query) @ self._most < 2**24
+        rows, weights = (self._single, query.astype(np.float32)) if exact else (self._rows, query)
+        met, scores = np.zeros(n, bool), np.empty(0, weights.dtype)
+        found, read, step = [], 0, 2 * k
+        while read < n:
             until = min(n, read + step)
             # A list with a negative weight is read from its other end.
-            rows = np.concatenate([self._order[up, read:until], self._order[down, n - until:n - read]])
-            gains = np.concatenate([self._values[up, read:until], self._values[down, n - until:n - read]]) * weights[:, None]
-            lower += np.bincount(rows.ravel(), (gains - worst[:, None]).ravel(), n)
-            np.put_along_axis(unread, rows, 0, axis=1)
-            last = np.concatenate([gains[:len(up), -1], gains[len(up):, 0]])
-            if n > k:  # rounding must not rule a row out
-                upper = lower + (last - worst) @ unread
-                left = upper >= np.partition(lower, n - k)[n - k] - 1e-9 * most
-            read = until
-        rows = np.flatnonzero(left)
-        return rows, self._rows[rows] @ query
+            seen = np.zeros(n, bool)
+            seen[self._order[up, read:until]] = True
+            seen[self._order[down, n - until:n - read]] = True
+            new = np.flatnonzero(seen & ~met)
+            met |= seen
+            found.append(new)
+            scores = np.concatenate([scores, rows[new] @ weights])
+            most = self._values[up, until - 1] @ query[up] + self._values[down, n - until] @ query[down]
+            if len(scores) == n or len(scores) >= k and np.partition(scores, -k)[-k] > most:
+                break
+            read, step = until, 2 * step
+        return np.concatenate(found), scores.astype(np.int64)
 
 
 def largest_products(vectors: DataFrame, queries: DataFrame, k: int, page_rows: int = PAGE_ROWS) -> DataFrame:
@@ -99,7 +102,11 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int, page_rows:
     def found(query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, lists: SortedLists) -> pa.RecordBatch:
         out = []
         for number, (query_id, query) in enumerate(zip(query_ids.tolist(), rows)):
-            at, scores = lists.best(query, k + int((ids == query_id).sum()))
+            most = k + int((ids == query_id).sum())
+            at, scores = lists.best(query, most)
+            if len(at) > most:  # only the best, with their equals, need sorting
+                best = scores >= np.partition(scores, -most)[-most]
+                at, scores = at[best], scores[best]
             at, scores = at[ids[at] != query_id], scores[ids[at] != query_id]
             top = np.lexsort([ids[at], -scores])[:k]
             out.append((np.full(len(top), query_id), np.full(len(top), number), ids[at[top]], scores[top]))
