@@ -7,8 +7,11 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillwise.operators import snapshots as snap
+from tillwise.plans import jobs, model
+from tillwise.plans.features import SnapshotPlan
 
 START = dt.datetime(2023, 1, 1)
 CUTOFFS = [START + dt.timedelta(days=d) for d in (100, 130, 160, 190, 400)]
@@ -44,3 +47,28 @@ def test_orders_that_span_a_cutoff_count_once(spark, monkeypatch, bounds):
     buyers = {tuple(r)[:2] for r in snap.future_buyers(sales, CUTOFFS, 30).select("snapshot_date", "customer_id").collect()}
     assert buyers == {(s, c) for s in CUTOFFS for c in "abc"
                       if any(r[0] == c and s <= r[2] < s + dt.timedelta(days=30) for r in rows)}
+
+
+def test_all_panels_come_from_one_pass(spark, small_dir, monkeypatch):
+    passes, build = [], snap.snapshot_features
+    monkeypatch.setattr(snap, "snapshot_features", lambda *args: passes.append(args) or build(*args))
+    model.model_features(spark, small_dir).collect()
+    assert len(passes) == 1
+
+
+def test_parts_are_the_panels(spark, small_dir):
+    plan = SnapshotPlan(jobs.cleaned(spark, small_dir))
+    panel, scoring = plan.stored_panels()
+    for part, whole in ((panel, plan.training_panel()), (scoring, plan.scoring_frame())):
+        assert part.schema.simpleString() == whole.schema.simpleString()
+        found, want = (sorted(map(str, df.collect())) for df in (part, whole))
+        assert found == want and found
+
+
+def test_interval_of_a_time(spark):
+    bounds = [dt.datetime(2024, 1, 1) + dt.timedelta(hours=7 * i) for i in range(9)]
+    times = sorted(b + dt.timedelta(seconds=s) for b in bounds for s in (-1, 0, 1))
+    rows = spark.createDataFrame([(t,) for t in times] + [(None,)], "t timestamp_ntz")
+    for some in (bounds, bounds[:2], bounds[:1], []):
+        found = rows.select("t", snap.by_time(F.col("t"), some, [F.lit(i) for i in range(len(some) + 1)]).alias("i")).collect()
+        assert all(i == (len(some) if t is None else sum(b <= t for b in some)) for t, i in found)

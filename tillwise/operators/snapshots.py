@@ -108,6 +108,18 @@ def _lit_ts(t: dt.datetime) -> Column:
     return F.lit(t.strftime(_FMT)).cast("timestamp_ntz")
 
 
+def by_time(time: Column, bounds: list[dt.datetime], values: list[Column]) -> Column:
+    """``values[i]`` for a time with i of the sorted ``bounds`` up to it, and the last one for no time.
+
+    Halving the bounds takes a few comparisons for each row, not one for each bound.
+    """
+    if not bounds:
+        return values[0]
+    mid = len(bounds) // 2
+    return F.when(time < _lit_ts(bounds[mid]), by_time(time, bounds[:mid], values[:mid + 1])).otherwise(
+        by_time(time, bounds[mid + 1:], values[mid + 1:]))
+
+
 def _cutoff_array(cutoffs: list[dt.datetime]) -> Column:
     return F.array(*[_lit_ts(t) for t in cutoffs]) if cutoffs else F.array().cast("array<timestamp_ntz>")
 
@@ -115,7 +127,8 @@ def _cutoff_array(cutoffs: list[dt.datetime]) -> Column:
 def sums_before(df: DataFrame, time_col: str, cutoffs: list[dt.datetime], **sums: Column) -> DataFrame:
     """Per (cutoff, customer) with rows before the cutoff: ``sums`` over them."""
     # The first cutoff after a row; its total also counts for all later ones.
-    until = F.array_min(F.filter(_cutoff_array(cutoffs), lambda s: s > F.col(time_col)))
+    ordered = sorted(set(cutoffs))
+    until = by_time(F.col(time_col), ordered, [*map(_lit_ts, ordered), F.lit(None).cast("timestamp_ntz")])
     totals = (df.withColumn("_until", until).where("_until is not null").groupBy("customer_id", "_until")
               .agg(*[c.alias(name) for name, c in sums.items()]))
     later = F.explode(F.filter(_cutoff_array(cutoffs), lambda s: s >= F.col("_until"))).alias("snapshot_date")
@@ -154,8 +167,7 @@ def history_facts(sales: DataFrame, cutoffs: list[dt.datetime],
 def _history(sales: DataFrame, cutoffs: list[dt.datetime], windows: tuple[int, ...]) -> DataFrame:
     bounds = sorted({*cutoffs, *(s - dt.timedelta(days=d) for s in cutoffs for d in windows)})
     # The interval of a time is the number of bounds up to it.
-    interval = sum(((F.col("date") >= _lit_ts(b)).cast("int") for b in bounds), F.lit(0))
-    sales = sales.withColumn("_in", F.call_function("shiftleft", F.lit(1).cast("long"), interval))
+    sales = sales.withColumn("_in", by_time(F.col("date"), bounds, [F.lit(1 << i).cast("long") for i in range(len(bounds) + 1)]))
 
     def before(time: dt.datetime) -> int:
         return (2 << bounds.index(time)) - 1

@@ -79,6 +79,27 @@ class SnapshotPlan:
             cut = [(self.scoring, "scoring")]
         return snap.typed_panel(snap.zero_fill_inputs(self.features(cut)))
 
+    def all_snapshots(self) -> DataFrame:
+        """The rows of both panels from one pass over the history; store them before ``panels`` parts them."""
+        dates = sorted({s for s, _ in self.schedule})
+        snap.check_label_windows(dates, self.last_sale, self.churn)
+        rows = snap.with_labels(self.features(self.all_cutoffs()), self.cleaned, dates, self.churn)
+        return snap.typed_panel(snap.zero_fill_inputs(rows), tail=["churned"])
+
+    def panels(self, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``training_panel`` and ``scoring_frame`` as parts of stored ``all_snapshots``."""
+        panel = snapshots.withColumn("role", role_of(self.schedule)).where("role is not null")
+        last = F.lit(self.scoring).cast("timestamp_ntz")
+        return (panel.select("role", *snap.PANEL_COLUMNS, "churned"),
+                snapshots.where(F.col("snapshot_date") == last).select(*snap.PANEL_COLUMNS))
+
+    def stored_panels(self) -> tuple[DataFrame, DataFrame]:
+        """``training_panel`` and ``scoring_frame``, worked out together and written to the shared work folder."""
+        rows, spark = self.all_snapshots(), self.cleaned.sparkSession
+        path = work_path(spark, "snapshots", unique=True)
+        rows.write.parquet(path)
+        return self.panels(spark.read.schema(rows.schema).parquet(path))
+
 
 def _plan(spark: SparkSession, data_dir: str, **params) -> SnapshotPlan:
     return SnapshotPlan(cleaned_lines(spark, data_dir), **params)
@@ -173,7 +194,7 @@ def summarize_panels(train_val: DataFrame, scoring: DataFrame) -> DataFrame:
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and churn rate of the training, validation and scoring panels."""
     p = _plan(spark, data_dir)
-    return summarize_panels(p.training_panel(), p.scoring_frame())
+    return summarize_panels(*p.stored_panels())
 
 
 def seasonality(train_rows: DataFrame, churn_window_days: int = snap.CHURN_WINDOW_DAYS) -> DataFrame:

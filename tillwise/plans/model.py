@@ -14,7 +14,7 @@ from tillwise.session import shared_dir, work_path
 class ModelRun:
     """Panels of one cleaned-lines frame, their feature rows and a fitted model.
 
-    The panel and feature rows are checkpointed to the shared folder: they feed
+    The panel and feature rows are stored in the shared folder: they feed
     the fit, the scoring and the evaluation, and a fit of many rounds would
     otherwise recompute the whole snapshot plan.
     """
@@ -22,9 +22,7 @@ class ModelRun:
     def __init__(self, cleaned: DataFrame, output_dir: str | None = None, **params):
         spark = cleaned.sparkSession
         shared_dir(spark)
-        plan = SnapshotPlan(cleaned)
-        self.panel = plan.training_panel().checkpoint()
-        self.scoring_rows = plan.scoring_frame().checkpoint()
+        self.panel, self.scoring_rows = SnapshotPlan(cleaned).stored_panels()
         self.labels = self.panel.select("snapshot_date", "customer_id", "churned")
         self.features = churn.model_features(self.panel, self.scoring_rows).checkpoint()
         self.model = churn.fit_churn_model(self.features, self.labels, **params)
@@ -40,8 +38,7 @@ class ModelRun:
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17 model inputs of every panel and scoring row."""
-    plan = SnapshotPlan(cleaned_lines(spark, data_dir))
-    return churn.model_features(plan.training_panel(), plan.scoring_frame())
+    return churn.model_features(*SnapshotPlan(cleaned_lines(spark, data_dir)).stored_panels())
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
