@@ -286,13 +286,12 @@ def feature_stage(spark: SparkSession, data_dir: str, stage_dir: str | None = No
     cleaned = cleaned_tables(spark, data_dir, lay.root)
     state = _input_state(spark, data_dir)
     plan = SnapshotPlan(cleaned, materialize=False)
-    # Both panels come from one stored table, so the snapshots are built once.
-    panels = plan.training_panel()
+    # All panels come from stored snapshots, which are built once.
+    panels, scoring = plan.stored_panels()
     write_table(panels, lay.part("features", "panels"))
-    stored = spark.read.schema(panels.schema).parquet(lay.part("features", "panels"))
-    write_table(stored.where("role = 'train'"), lay.part("features", "train_panel"))
-    write_table(stored.where("role = 'validation'"), lay.part("features", "val_panel"))
-    write_table(plan.scoring_frame(), lay.part("features", "scoring_frame"))
+    write_table(panels.where("role = 'train'"), lay.part("features", "train_panel"))
+    write_table(panels.where("role = 'validation'"), lay.part("features", "val_panel"))
+    write_table(scoring, lay.part("features", "scoring_frame"))
     write_table(timeseries.daily_series(cleaned), lay.part("features", "daily_series"))
     write_table(timeseries.daily_by_region(cleaned), lay.part("features", "daily_by_region"))
     write_table(products.product_summary(cleaned), lay.part("features", "product_summary"))
