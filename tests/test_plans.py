@@ -38,3 +38,10 @@ def test_period_filter_comes_before_repeats_are_collapsed(spark, small_dir):
     plan = lines._jdf.queryExecution().optimizedPlan().toString()
     assert str(period.current_start) in plan[plan.index("Aggregate"):]
     assert str(period.current_start) not in plan[:plan.index("Aggregate")]
+
+
+def test_lines_are_not_grouped_where_they_are_read(spark, small_dir):
+    """Otherwise a task's memory grows with the part of the file that it reads."""
+    for job in (jobs.split_cancellations, jobs.report_restatements, jobs.approx_daily_customers):
+        plan = _plan(job(spark, small_dir))
+        assert "Aggregate" not in plan[plan.rindex("Exchange"):], plan

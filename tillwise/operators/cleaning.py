@@ -55,13 +55,23 @@ def anchored(pattern: str) -> str:
     return f"^(?:{pattern})"
 
 
+def by_order(typed: DataFrame) -> DataFrame:
+    """The rows dealt by order, for grouping by all eight parsed columns without another shuffle.
+
+    Few lines are repeats.  Grouping them where they are read would hold nearly every
+    line of a large file in memory, and shuffle as many afterwards.  An order's lines
+    stay together, so later totals by order are small before they are shuffled.  The
+    date spreads lines without an invoice.
+    """
+    return typed.repartition("transaction_id", "date")
+
+
 def deduplicate(typed: DataFrame) -> DataFrame:
     """One row per distinct combination of the eight parsed columns, with ``copies``.
 
-    Null equals null here (grouping semantics).  Partial aggregation runs before
-    the shuffle, so exact repeats collapse map-side.
+    Null equals null here (grouping semantics).
     """
-    return typed.groupBy(*CANONICAL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return by_order(typed).groupBy(*CANONICAL_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def is_return(prefix: str = CANCELLATION_PREFIX) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.numeric import safe_ratio
-from tillwise.operators.cleaning import CLEANED_LINES_SQL, TYPED_LINES_SQL, line_revenue, tag_rules
+from tillwise.operators.cleaning import CLEANED_LINES_SQL, TYPED_LINES_SQL, by_order, line_revenue, tag_rules
 from tillwise.sources.mapping import CANONICAL_COLUMNS
 
 #: Reports are made on Mondays at this hour, on the clock that stamps arrivals.
@@ -24,7 +24,7 @@ def report_restatements(typed: DataFrame, report_hour: int = REPORT_HOUR, **rule
     ``typed`` has a ``received_at`` beside the parsed columns.  A line that is sent
     again later counts from its first arrival.  Weeks without a sale have no row.
     """
-    arrived = typed.groupBy(*CANONICAL_COLUMNS).agg(F.min("received_at").cast("timestamp_ntz").alias("arrived"))
+    arrived = by_order(typed).groupBy(*CANONICAL_COLUMNS).agg(F.min("received_at").cast("timestamp_ntz").alias("arrived"))
     monday = F.date_add(F.trunc("date", "week"), 7)
     made = monday.cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(report_hour))
     lines = tag_rules(arrived, **rules).where("kind is not null and date is not null").select(
