@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from tillwise.operators import periods
+from tillwise.operators.extracts import union_distinct
 from tillwise.plans import features, jobs, report, scores
-from tillwise.plans.inputs import cleaned_lines, kept_lines_with_repeats
+from tillwise.plans.inputs import LEGACY, cleaned_lines, kept_lines_with_repeats, typed_lines
 
 
 def _plan(df) -> str:
@@ -42,6 +43,10 @@ def test_period_filter_comes_before_repeats_are_collapsed(spark, small_dir):
 
 def test_lines_are_not_grouped_where_they_are_read(spark, small_dir):
     """Otherwise a task's memory grows with the part of the file that it reads."""
-    for job in (jobs.split_cancellations, jobs.report_restatements, jobs.approx_daily_customers):
+    for job in (jobs.split_cancellations, jobs.extract_reconciliation, jobs.report_restatements,
+                jobs.approx_daily_customers):
         plan = _plan(job(spark, small_dir))
         assert "Aggregate" not in plan[plan.rindex("Exchange"):], plan
+    both = union_distinct(typed_lines(spark, small_dir), typed_lines(spark, small_dir, LEGACY))
+    plan = _plan(both)
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):], plan

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.cleaning import by_order, deduplicate
 from tillwise.sources.mapping import CANONICAL_COLUMNS
 
 
@@ -17,7 +18,7 @@ def union_distinct(*typed: DataFrame) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.groupBy(*CANONICAL_COLUMNS).agg(F.lit(1).alias("_x")).drop("_x")
+    return deduplicate(out).drop("copies")
 
 
 def reconcile_months(current: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def reconcile_months(current: DataFrame, legacy: DataFrame) -> DataFrame:
               .unionByName(legacy.select(*CANONICAL_COLUMNS, F.lit(False).alias("_cur"),
                                          F.lit(True).alias("_leg")))
               .where(F.col("date").isNotNull()))
-    lines = tagged.groupBy(*CANONICAL_COLUMNS).agg(F.max("_cur").alias("c"), F.max("_leg").alias("l"))
+    lines = by_order(tagged).groupBy(*CANONICAL_COLUMNS).agg(F.max("_cur").alias("c"), F.max("_leg").alias("l"))
     return (lines.groupBy(F.trunc("date", "month").alias("month"))
             .agg(F.count_if(F.col("c")).alias("current_lines"),
                  F.count_if(F.col("l")).alias("legacy_lines"),
