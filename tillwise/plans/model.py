@@ -28,7 +28,7 @@ class ModelRun:
         self.model = churn.fit_churn_model(self.features, self.labels, **params)
         self.model_path = (f"{output_dir.rstrip('/')}/churn_model" if output_dir
                            else work_path(spark, "churn_model", unique=True))
-        self.model.write().overwrite().save(self.model_path)
+        self.model.save(spark, self.model_path)
 
     def probabilities(self) -> DataFrame:
         scored = churn.score(self.model, self.features)
